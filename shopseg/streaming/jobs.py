@@ -1,0 +1,5 @@
+def streaming_clean_events(spark, data_dir):
+    raise NotImplementedError
+
+
+streaming_user_metrics = streaming_user_metrics_restart = streaming_new_client_scoring = streaming_segment_counts = streaming_clean_events
