@@ -27,7 +27,7 @@ DEFAULT_FILLS: Mapping[str, object] = {
     "brand": "unknown",
 }
 
-# Fill values of the exploratory notebook: category code and brand stay null.
+# Fill values of the exploratory analysis: category code and brand stay null.
 EXPLORATORY_FILLS: Mapping[str, object] = {
     "price": 0.0,
     "product_id": "unknown",
@@ -153,7 +153,7 @@ def filter_events(
 
 
 def exploratory_filter_events(events: DataFrame) -> DataFrame:
-    """The notebook's cleaning: no category or brand fill, price floor 0.01."""
+    """Exploratory cleaning: no category or brand fill, price floor 0.01."""
     return filter_events(events, EXPLORATORY_FILLS, ALLOWED_TYPES, EXPLORATORY_PRICE_LOW, PRICE_HIGH)
 
 

@@ -24,7 +24,6 @@ partitioning, and a draw is one grouped aggregate with a ``min_by``.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -293,7 +292,3 @@ def with_labels(df: DataFrame, features: Sequence[str], models: dict[object, Cen
     return tmp.select(
         *df.columns, *[F.col("_near")[i]["now"]["c"].alias(f"{prefix}{key}") for i, key in enumerate(keys)]
     )
-
-
-def silhouette_block_size(n_points: int, target: int = 2048) -> int:
-    return max(1, math.ceil(n_points / target))

@@ -21,7 +21,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopseg.functions.columns import seeded_uniform
 from shopseg.operators.clustering import Centres, assign
 from shopseg.operators.scaling import capped_sample
 
@@ -199,7 +198,3 @@ def sampled_silhouette(
     """The exact silhouette within a uniform sample of ``n`` users."""
     sample = capped_sample(points, n, seed, (key,))
     return silhouette(sample, features, label_cols)
-
-
-def sample_draw(seed: int, key: str = "user_id"):
-    return seeded_uniform(seed, F.col(key))

@@ -129,11 +129,11 @@ def assemble_metrics(counts: DataFrame, spend: DataFrame, diversity: DataFrame)
 
 
 def exploratory_features(filtered: DataFrame, threshold: float = 2.0, activity: Sequence[str] | None = None) -> DataFrame:
-    """The notebook's per-user features, keeping users with enough activity.
+    """Exploratory per-user features, keeping users with enough activity.
 
     Diversity is counted on category ids and brands (nulls ignored).  The
     activity score sums the listed columns; by default ``cart`` is counted
-    twice, as the notebook's joined table held it twice.
+    twice, as in the exploratory analysis this job reproduces.
     """
     purchase_price = F.when(_is_purchase(), F.col("price"))
     agg = filtered.groupBy("user_id").agg(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shopseg.schemas import RFM_COLUMNS
 
-# Notebook convention: a user who never bought is dated to this day.
+# Exploratory convention: a user who never bought is dated to this day.
 NEVER_PURCHASED = dt.date(1900, 1, 1)
 
 

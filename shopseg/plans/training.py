@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from shopseg.operators import clustering, evaluation, rfm, scaling
 from shopseg.plans import etl, features, scoring
 from shopseg.schemas import NINE_FEATURES, RFM_FEATURES
-from shopseg.sources import atomic
 from shopseg.sources.models import model_tables, save_model
 from shopseg.sources.tables import run_dir
 

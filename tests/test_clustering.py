@@ -42,7 +42,6 @@ def test_silhouette_matches_brute_force_with_duplicates_and_singletons(spark):
     rng = np.random.default_rng(7)
     coords = np.round(rng.normal(size=(60, 3)), 1).tolist() + [[0.0, 0.0, 0.0]] * 15 + [[9.0, 9.0, 9.0]]
     labels = [int(c[0] > 0) + (2 if c[0] == 9.0 else 0) for c in coords]
-    df = points(spark, coords).withColumn("c", clustering.F.lit(0))
     rows = [(i, *c, l) for i, (c, l) in enumerate(zip(coords, labels))]
     df = spark.createDataFrame(rows, "user_id long, recency double, frequency double, monetary double, c int")
     got = evaluation.silhouette(df, FEATS, ["c"], block=16).first()["silhouette"]

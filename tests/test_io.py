@@ -1,8 +1,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from shopseg.functions.columns import lenient_date
 from shopseg.plans import features
 from shopseg.sources import atomic, metrics_export
@@ -65,4 +63,3 @@ def test_saved_model_round_trip(spark, scratch):
     loaded = load_models(spark.read.parquet(f"{scratch}/models"), spark.read.parquet(f"{scratch}/centroids"))
     assert loaded[0].centres == tuple(centres) and loaded[0].means == (1.0, 2.0, 3.0)
     assert loaded[0].anchor_date == dt.date(2024, 1, 10)
-    assert F is not None
