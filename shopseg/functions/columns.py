@@ -110,44 +110,36 @@ CENTRE_SETS_TYPE = (
 )
 
 
-def centre_sets(sets: Sequence[tuple[int, Sequence[tuple[int, Sequence[float]]], Sequence[tuple[int, Sequence[float]]]]]) -> Column:
-    """A constant array describing the centres of many models.
+def centre_sets_json(sets: Sequence[tuple[int, Sequence[tuple[int, Sequence[float]]], Sequence[tuple[int, Sequence[float]]]]]) -> str:
+    """The centres of many models as one JSON text.
 
     Each element is ``(m, cs, ps)``: a model index, its current centres and
-    (possibly empty) previous centres, each centre a ``(c, v)`` struct.  It
-    is shipped as one JSON text that Catalyst parses once while optimising
-    (constant folding), so the plan holds a single literal however many
-    models and centres there are.  Python's float repr and the JSON reader
-    both round-trip doubles exactly.
+    (possibly empty) previous centres, each centre a ``(c, v)`` pair.
+    Python's float repr and Spark's JSON reader both round-trip doubles
+    exactly.
     """
 
     def cents(cs):
         return [{"c": int(c), "v": [float(x) for x in v]} for c, v in cs]
 
-    doc = [{"m": int(m), "cs": cents(cs), "ps": cents(ps)} for m, cs, ps in sets]
-    return F.from_json(F.lit(json.dumps(doc)), CENTRE_SETS_TYPE)
+    return json.dumps([{"m": int(m), "cs": cents(cs), "ps": cents(ps)} for m, cs, ps in sets])
 
 
-def nearest_in(point: Column, cents: Column) -> Column:
-    """Struct ``(d2, c)`` of the nearest centre in an array of ``(c, v)`` centres.
+def nearest_per_model(features: Sequence[str], sets_json: str) -> Column:
+    """Per model: ``(m, now, before)``, the nearest current and previous centres.
 
-    Null when the array is empty; ties go to the lower id.
+    ``now`` and ``before`` are ``(d2, c)`` structs (null when a model has no
+    previous centres); ties go to the lower id.  The centres are one JSON
+    literal that Catalyst parses once while optimising (constant folding),
+    so the plan stays small however many models and centres there are, and
+    the expression is sent to the JVM as one SQL text.
     """
 
-    def d2(x):
-        return F.aggregate(
-            F.zip_with(x["v"], point, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, y: acc + y
-        )
+    def near(arr: str) -> str:
+        terms = [f"(x.v[{j}] - cast(`{f}` as double)) * (x.v[{j}] - cast(`{f}` as double))" for j, f in enumerate(features)]
+        return f"array_min(transform({arr}, x -> named_struct('d2', {' + '.join(terms)}, 'c', x.c)))"
 
-    return F.array_min(F.transform(cents, lambda x: F.struct(d2(x).alias("d2"), x["c"].alias("c"))))
-
-
-def nearest_per_model(features: Sequence[Column], sets: Column) -> Column:
-    """Per model of ``sets``: ``(m, now, before)`` nearest current and previous centres."""
-    point = F.array(*[f.cast("double") for f in features])
-    return F.transform(
-        sets,
-        lambda mm: F.struct(
-            mm["m"].alias("m"), nearest_in(point, mm["cs"]).alias("now"), nearest_in(point, mm["ps"]).alias("before")
-        ),
+    sets = f"from_json('{sets_json}', '{CENTRE_SETS_TYPE}')"
+    return F.expr(
+        f"transform({sets}, mm -> named_struct('m', mm.m, 'now', {near('mm.cs')}, 'before', {near('mm.ps')}))"
     )

@@ -177,17 +177,15 @@ def stage_counts(
         F.count_if(F.col("user_id").isNotNull() & type_filled.isin(list(types))).alias("allowed_type"),
     )
     deduped = dedup_events(keep_allowed_types(clean_events(events, fills, types), types))
+    in_range = F.col("price").between(low, high)
     late = deduped.agg(
-        F.count(F.lit(1)).alias("deduplicated"),
-        F.count_if(F.col("price").between(low, high)).alias("in_price_range"),
-    )
-    users = keep_price_range(deduped, low, high).agg(F.count_distinct("user_id").alias("users"))
-    one = early.select(
-        "*",
-        late.select("deduplicated").scalar().alias("deduplicated"),
-        late.select("in_price_range").scalar().alias("in_price_range"),
-        users.scalar().alias("users"),
+        F.struct(
+            F.count(F.lit(1)).alias("deduplicated"),
+            F.count_if(in_range).alias("in_price_range"),
+            F.count_distinct(F.when(in_range, F.col("user_id"))).alias("users"),
+        ).alias("late")
     )
+    one = early.select("*", late.scalar().alias("late")).select("*", "late.*").drop("late")
     names = ["input", "with_user", "allowed_type", "deduplicated", "in_price_range", "users"]
     return one.select(
         F.inline(

@@ -30,7 +30,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopseg.functions.columns import centre_sets, nearest_centre, nearest_per_model, seeded_uniform
+from shopseg.functions.columns import centre_sets_json, nearest_centre, nearest_per_model, seeded_uniform
+from shopseg.sources.tables import materialize
 
 Centres = list[tuple[int, tuple[float, ...]]]
 
@@ -56,13 +57,17 @@ class KMeansModel:
 def collapse_points(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     """Distinct feature vectors with their weight and a point id.
 
-    The result is checkpointed to the shared checkpoint folder, which fixes
-    the point ids and cuts the lineage back to the raw events: the many
-    passes that follow never recompute the ETL, even after an executor loss.
+    The result is written as a table in the shared folder, which fixes the
+    point ids and cuts the lineage back to the raw events: the many passes
+    that follow never recompute the ETL, even after an executor loss.
     """
     pts = matrix.groupBy(*features).agg(F.count(F.lit(1)).cast("double").alias("w"))
     pts = pts.withColumn("pid", F.monotonically_increasing_id())
-    return pts.checkpoint(eager=True)
+    stored = materialize(pts, "kmeans_points")
+    # Every pass re-reads the points: spread them over the cores once and
+    # keep them cached.  A lost block is re-read from the written table.
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores).persist()
 
 
 def _feature_cols(features: Sequence[str]):
@@ -99,10 +104,10 @@ def kmeans_pp_init(
         need = [key for key in keys if key not in exhausted and len(chosen[key]) == step and step < ks[key]]
         if not need:
             break
-        sets = centre_sets([(index[key], [(i, c) for i, c in enumerate(chosen[key])], []) for key in need])
-        seed_of = F.array(*[F.lit(seeds[key]) for key in need])
+        sets = centre_sets_json([(index[key], [(i, c) for i, c in enumerate(chosen[key])], []) for key in need])
+        seed_of = F.expr("array(" + ", ".join(str(int(seeds[key])) for key in need) + ")")
         per = F.inline(
-            F.arrays_zip(nearest_per_model(feats, sets).alias("near"), seed_of.alias("seed"))
+            F.arrays_zip(nearest_per_model(features, sets).alias("near"), seed_of.alias("seed"))
         )
         rows = points.select("pid", "w", *feats, per)
         d2 = F.coalesce(F.col("near.now.d2"), F.lit(1.0))
@@ -168,8 +173,8 @@ def lloyd(
     done: dict[object, KMeansModel] = {}
     while len(done) < len(keys):
         running = [key for key in keys if key not in done]
-        sets = centre_sets([(index[key], state[key]["cur"], state[key]["prev"] or []) for key in running])
-        rows = points.select("w", *feats, F.inline(nearest_per_model(feats, sets))).select(
+        sets = centre_sets_json([(index[key], state[key]["cur"], state[key]["prev"] or []) for key in running])
+        rows = points.select("w", *feats, F.inline(nearest_per_model(features, sets))).select(
             "w",
             *feats,
             "m",
@@ -287,8 +292,8 @@ def with_labels(df: DataFrame, features: Sequence[str], models: dict[object, Cen
     All models are evaluated by one array expression; ties go to the lower id.
     """
     keys = list(models)
-    sets = centre_sets([(i, models[key], []) for i, key in enumerate(keys)])
-    tmp = df.withColumn("_near", nearest_per_model(_feature_cols(features), sets))
+    sets = centre_sets_json([(i, models[key], []) for i, key in enumerate(keys)])
+    tmp = df.withColumn("_near", nearest_per_model(features, sets))
     return tmp.select(
         *df.columns, *[F.col("_near")[i]["now"]["c"].alias(f"{prefix}{key}") for i, key in enumerate(keys)]
     )

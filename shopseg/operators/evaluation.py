@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shopseg.operators.clustering import Centres, assign
 from shopseg.operators.scaling import capped_sample
+from shopseg.sources.tables import materialize
 
 DEFAULT_BLOCK = 2048
 
@@ -130,8 +131,8 @@ def silhouette(
         .groupBy(*[f"x{j}" for j in range(dims)], *[f"l{m}" for m in range(n_models)])
         .agg(F.count(F.lit(1)).cast("double").alias("w"))
         .withColumn("pid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    pts = materialize(pts, "silhouette_points")
     n = pts.count()
     blocks = max(1, math.ceil(n / block))
     blk = F.pmod(F.xxhash64("pid"), F.lit(blocks))

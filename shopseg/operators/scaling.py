@@ -55,13 +55,18 @@ def feature_moments(matrix: DataFrame, features: Sequence[str] = RFM_FEATURES) -
     )
 
 
-def moment_columns(stats_from: DataFrame, features: Sequence[str], ddof: int = 1) -> dict[str, tuple[Column, Column]]:
-    """Scalar-subquery columns ``(mean, deviation)`` for each feature.
+def moment_stats(stats_from: DataFrame, features: Sequence[str], ddof: int = 1) -> Column:
+    """A scalar subquery: one struct with ``m<j>`` (mean) and ``s<j>`` (deviation) per feature.
 
-    Spark merges the subqueries over the same plan into one aggregate job.
+    All statistics come from a single aggregate, so their input is
+    evaluated once however many features there are.
     """
     dev = F.stddev_samp if ddof == 1 else F.stddev_pop
-    return {f: (stats_from.agg(F.avg(f)).scalar(), stats_from.agg(dev(f)).scalar()) for f in features}
+    aggs = []
+    for j, f in enumerate(features):
+        aggs += [F.avg(f).alias(f"m{j}"), dev(f).alias(f"s{j}")]
+    fields = [F.col(c) for j in range(len(features)) for c in (f"m{j}", f"s{j}")]
+    return stats_from.agg(*aggs).select(F.struct(*fields).alias("stats")).scalar()
 
 
 def standardise(
@@ -76,27 +81,46 @@ def standardise(
     ``stats_from`` defaults to ``matrix`` itself; pass a sample to estimate
     the statistics cheaply and apply them to every row.  ``ddof=1`` divides
     by n - 1 (as training and scoring do), ``ddof=0`` by n.  An undefined
-    score (a single row, a constant feature) is 0.
+    score (a single row, a constant feature) is 0.  The statistics are
+    attached once as a column and then referenced, so Spark runs their
+    subquery once.
     """
     source = matrix if stats_from is None else stats_from
-    moments = moment_columns(source, features, ddof)
-    return matrix.select(key, *[zscore(F.col(f), *moments[f]).alias(f) for f in features])
+    attached = matrix.select(key, *features, moment_stats(source, features, ddof).alias("_stats"))
+    return attached.select(
+        key,
+        *[zscore(F.col(f), F.col("_stats").getField(f"m{j}"), F.col("_stats").getField(f"s{j}")).alias(f) for j, f in enumerate(features)],
+    )
 
 
 def standardise_with(
     matrix: DataFrame,
     features: Sequence[str],
-    means: Sequence[float],
-    stds: Sequence[float],
+    means: Sequence[float | None],
+    stds: Sequence[float | None],
     key: str = "user_id",
 ) -> DataFrame:
-    """Z-score each feature with fixed statistics (a saved model's)."""
+    """Z-score each feature with fixed statistics (a saved model's, or collected ones)."""
+
+    def lit(v):
+        return F.lit(None).cast("double") if v is None else F.lit(float(v))
+
     return matrix.select(
         key,
-        *[zscore(F.col(f), F.lit(float(m)), F.lit(float(s))).alias(f) for f, m, s in zip(features, means, stds)],
+        *[zscore(F.col(f), lit(m), lit(s)).alias(f) for f, m, s in zip(features, means, stds)],
     )
 
 
+def collect_moments(matrix: DataFrame, features: Sequence[str], ddof: int = 1) -> tuple[tuple, tuple]:
+    """Means and deviations of the features as Python numbers (one aggregate row)."""
+    dev = F.stddev_samp if ddof == 1 else F.stddev_pop
+    row = matrix.agg(
+        *[F.avg(f).alias(f"m{j}") for j, f in enumerate(features)],
+        *[dev(f).alias(f"s{j}") for j, f in enumerate(features)],
+    ).first()
+    return tuple(row[f"m{j}"] for j in range(len(features))), tuple(row[f"s{j}"] for j in range(len(features)))
+
+
 def capped_sample(
     df: DataFrame,
     n: int = DEFAULT_SAMPLE_SIZE,

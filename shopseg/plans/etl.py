@@ -9,16 +9,17 @@ what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopseg.operators import cleaning, metrics, rfm, scaling
 from shopseg.plans import features
-from shopseg.schemas import USER_METRICS_COLUMNS
+from shopseg.schemas import NINE_FEATURES, RFM_FEATURES, USER_METRICS_COLUMNS
 from shopseg.sources import atomic, metrics_export
 from shopseg.sources.events import read_events, schema_check
-from shopseg.sources.tables import run_dir, table_path
+from shopseg.sources.tables import materialize, run_dir, table_path
 
 SHOP_EVENTS = "shop_events"
 NEW_CLIENT_EVENTS = "new_client_events"
@@ -91,6 +92,42 @@ def shop_event_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_check(spark, spark.read.parquet(table_path(data_dir, SHOP_EVENTS)))
 
 
+def shop_user_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user metrics of the shop events, materialised once in the shared folder.
+
+    Everything downstream (the anchor day, features, scaling statistics)
+    reads this user-level table instead of re-running the event pipeline.
+    """
+    return materialize(features.user_metrics_from_events(shop_events(spark, data_dir)), "user_metrics")
+
+
+@dataclass
+class UserPoints:
+    """Everything the model jobs need about the shop users, computed once.
+
+    ``metrics`` and ``points`` are written tables; ``means``, ``stds`` and
+    ``anchor`` are the scaling statistics and anchor day saved with models.
+    """
+
+    metrics: DataFrame
+    rows: DataFrame
+    points: DataFrame
+    means: tuple
+    stds: tuple
+    anchor: dt.date | None
+
+
+def shop_points(spark: SparkSession, data_dir: str) -> UserPoints:
+    """Shop users' RFM rows and sample z-scores from one run of the event pipeline."""
+    m = shop_user_metrics(spark, data_dir)
+    rows = rfm.rfm_features(m)
+    matrix = scaling.feature_matrix(rows, RFM_FEATURES)
+    means, stds = scaling.collect_moments(matrix, RFM_FEATURES, ddof=1)
+    points = materialize(scaling.standardise_with(matrix, RFM_FEATURES, means, stds), "user_points")
+    anchor = m.agg(F.max("last_purchase_date")).first()[0]
+    return UserPoints(m, rows, points, means, stds, anchor)
+
+
 def run_user_metrics_job(spark: SparkSession, events_path: str, table: str) -> DataFrame:
     """The default job: events to the user-metrics table, replaced atomically.
 
@@ -171,11 +208,12 @@ def rfm_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_to_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.rfm_from_events(shop_events(spark, data_dir))
+    """Per-user RFM features straight from the raw events."""
+    return rfm.rfm_features(shop_user_metrics(spark, data_dir))
 
 
 def sentinel_recency_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.rfm_from_events(shop_events(spark, data_dir), never_purchased_date=rfm.NEVER_PURCHASED)
+    return rfm.rfm_features(shop_user_metrics(spark, data_dir), never_purchased_date=rfm.NEVER_PURCHASED)
 
 
 def purchase_anchor_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,18 +234,19 @@ def rfm_zscores_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_zscores_from_sample_stats(spark: SparkSession, data_dir: str, sample_size: int = 1_000_000) -> DataFrame:
     """Every user z-scored with statistics estimated on a sample of users."""
-    matrix = scaling.feature_matrix(events_to_rfm(spark, data_dir)).checkpoint()
+    matrix = materialize(scaling.feature_matrix(events_to_rfm(spark, data_dir)), "feature_matrix")
     sample = scaling.capped_sample(matrix, sample_size)
     return scaling.standardise(matrix, ddof=1, stats_from=sample)
 
 
 def capped_user_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scaling.capped_sample(events_to_rfm(spark, data_dir).checkpoint())
+    return scaling.capped_sample(events_to_rfm(spark, data_dir))
 
 
 def nine_feature_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.nine_feature_zscores(shop_events(spark, data_dir))
+    rows = sentinel_recency_rfm(spark, data_dir)
+    return features.rfm_zscores(rows, ddof=0, features=NINE_FEATURES)
 
 
 def new_client_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.new_client_rfm(new_client_events(spark, data_dir))
+    return materialize(features.new_client_rfm(new_client_events(spark, data_dir)), "new_client_features")

@@ -12,9 +12,8 @@ from shopseg.sources.models import SegmentModel
 from shopseg.sources.tables import run_dir
 
 
-def _labelled_by_model(spark: SparkSession, data_dir: str, models: list[SegmentModel]) -> DataFrame:
-    """Shop users' z-scores with one label column per saved model."""
-    pts = scoring.shop_user_points(spark, data_dir)
+def _labelled_by_model(pts: DataFrame, models: list[SegmentModel]) -> DataFrame:
+    """Users' z-scores with one label column per saved model."""
     return clustering.with_labels(pts, RFM_FEATURES, {m.model_id: list(m.centres) for m in models})
 
 
@@ -39,9 +38,12 @@ def _long_labels(labelled: DataFrame, models: list[SegmentModel]) -> DataFrame:
     return labelled.select("user_id", *RFM_FEATURES, F.inline(F.array(*per_model)))
 
 
-def labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_points(spark: SparkSession, data_dir: str, pts: DataFrame | None = None) -> DataFrame:
+    """One row per (saved model, user): k, z-scores, cluster and squared distance."""
     models = scoring.saved_models(spark, data_dir)
-    return _long_labels(_labelled_by_model(spark, data_dir, models), models)
+    if pts is None:
+        pts = scoring.shop_user_points(spark, data_dir)
+    return _long_labels(_labelled_by_model(pts, models), models)
 
 
 def labelled_points_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +67,8 @@ def cluster_profile_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select("k", "cluster", *[c for c in back.columns if c not in ("k", "cluster")])
 
 
-def fixed_model_inertia(spark: SparkSession, data_dir: str) -> DataFrame:
-    pts = labelled_points(spark, data_dir)
+def fixed_model_inertia(spark: SparkSession, data_dir: str, pts: DataFrame | None = None) -> DataFrame:
+    pts = labelled_points(spark, data_dir, pts)
     return pts.groupBy("model_id", "k").agg(
         F.count(F.lit(1)).alias("n_points"), F.sum("d2").alias("inertia")
     )
@@ -75,11 +77,12 @@ def fixed_model_inertia(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per cluster of every saved model, empty clusters included."""
     models = scoring.saved_models(spark, data_dir)
-    counts = labelled_points(spark, data_dir).groupBy("model_id", "cluster").agg(F.count(F.lit(1)).alias("users"))
+    pts = scoring.shop_user_points(spark, data_dir)
+    counts = labelled_points(spark, data_dir, pts).groupBy("model_id", "cluster").agg(F.count(F.lit(1)).alias("users"))
     clusters = spark.createDataFrame(
         [(m.model_id, m.k, cid) for m in models for cid, _ in m.centres], "model_id long, k int, cluster int"
     )
-    total = scoring.shop_user_points(spark, data_dir).agg(F.count(F.lit(1))).scalar()
+    total = pts.agg(F.count(F.lit(1))).scalar()
     users = F.coalesce("users", F.lit(0)).cast("long")
     return clusters.join(counts, ["model_id", "cluster"], "left").select(
         "model_id",
@@ -90,9 +93,11 @@ def segment_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _k5_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+def _k5_labelled(spark: SparkSession, data_dir: str, pts: DataFrame | None = None) -> DataFrame:
     model = scoring.scoring_model(spark, data_dir)
-    return evaluation.label_points(scoring.shop_user_points(spark, data_dir), RFM_FEATURES, list(model.centres))
+    if pts is None:
+        pts = scoring.shop_user_points(spark, data_dir)
+    return evaluation.label_points(pts, RFM_FEATURES, list(model.centres))
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,20 +127,22 @@ def sampled_silhouette(spark: SparkSession, data_dir: str, n: int = 1000, seed:
 def fixed_model_elbow_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inertia and exact silhouette of every saved model on the current users."""
     models = scoring.saved_models(spark, data_dir)
-    labelled = _labelled_by_model(spark, data_dir, models)
+    pts = scoring.shop_user_points(spark, data_dir)
+    labelled = _labelled_by_model(pts, models)
     sil = evaluation.silhouette(labelled, RFM_FEATURES, [f"cluster_{m.model_id}" for m in models])
     index = spark.createDataFrame(
         [(i, m.model_id, m.k) for i, m in enumerate(models)], "model int, model_id long, k int"
     )
-    inertia = fixed_model_inertia(spark, data_dir).select("model_id", "inertia")
+    inertia = fixed_model_inertia(spark, data_dir, pts).select("model_id", "inertia")
     return index.join(sil, "model").join(inertia, "model_id").select("model_id", "k", "inertia", "silhouette")
 
 
 def segment_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, buyers, spend, frequency and recency per k = 5 segment, in business units."""
     model = scoring.scoring_model(spark, data_dir)
-    rows = etl.events_to_rfm(spark, data_dir)
-    labels = _k5_labelled(spark, data_dir).select("user_id", "cluster")
+    up = etl.shop_points(spark, data_dir)
+    rows = up.rows
+    labels = _k5_labelled(spark, data_dir, up.points).select("user_id", "cluster")
     joined = rows.join(labels, "user_id")
     stats = joined.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("users"),

@@ -34,8 +34,8 @@ def segment_model_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shop_user_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every shop user's RFM z-scores (sample deviation), checkpointed for reuse."""
-    return etl.rfm_zscores_sample(spark, data_dir).checkpoint()
+    """Every shop user's RFM z-scores (sample deviation), written once for reuse."""
+    return etl.shop_points(spark, data_dir).points
 
 
 def nearest_centroid_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Training jobs: k-means sweeps, the scoring model, restarts and refits.
 
-The user-level feature table is checkpointed once to the shared folder and
+The user-level feature table is written once to the shared folder and
 collapsed to distinct weighted points; every fit and every silhouette works
 from there.  All (k, start) models of a sweep train together, one Spark job
 per Lloyd pass, and only centres and scores reach the driver.
@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopseg.operators import clustering, evaluation, rfm, scaling
-from shopseg.plans import etl, features, scoring
+from shopseg.plans import etl, scoring
 from shopseg.schemas import NINE_FEATURES, RFM_FEATURES
 from shopseg.sources.models import model_tables, save_model
-from shopseg.sources.tables import run_dir
+from shopseg.sources.tables import materialize, run_dir
 
 SWEEP_KS = tuple(range(2, 11))
 N_STARTS = 10
@@ -119,21 +119,15 @@ def write_sweep_outputs(
             )
 
 
-def _scaling_stats(matrix: DataFrame, feats: Sequence[str], ddof: int = 1):
-    dev = F.stddev_samp if ddof == 1 else F.stddev_pop
-    row = matrix.agg(*[F.avg(f).alias(f"m{j}") for j, f in enumerate(feats)], *[dev(f).alias(f"s{j}") for j, f in enumerate(feats)]).first()
-    return tuple(row[f"m{j}"] for j in range(len(feats))), tuple(row[f"s{j}"] for j in range(len(feats)))
-
-
 def _export_points(spark: SparkSession, data_dir: str, sample_size: int = TRAIN_SAMPLE):
     """Sampled, z-scored training points from the metrics export."""
     prepared = etl.rfm_preparation(spark, data_dir)
     matrix = scaling.feature_matrix(prepared, RFM_FEATURES)
     # Exported rows may repeat a user, so the sampling unit is the whole row.
-    sample = scaling.capped_sample(matrix, sample_size, SEED, key=("user_id", *RFM_FEATURES)).checkpoint()
-    means, stds = _scaling_stats(sample, RFM_FEATURES)
+    sample = materialize(scaling.capped_sample(matrix, sample_size, SEED, key=("user_id", *RFM_FEATURES)), "training_sample")
+    means, stds = scaling.collect_moments(sample, RFM_FEATURES)
     zs = scaling.standardise(sample, RFM_FEATURES, ddof=1)
-    return prepared, sample, zs.checkpoint(), means, stds
+    return prepared, sample, materialize(zs, "training_points"), means, stds
 
 
 def rfm_kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,23 +168,14 @@ def segment_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _shop_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.shop_user_points(spark, data_dir)
-
-
 def rfm_kmeans_sweep_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sweep over every shop user, no sampling."""
-    zs = _shop_points(spark, data_dir)
-    rows = etl.events_to_rfm(spark, data_dir)
-    means, stds = _scaling_stats(scaling.feature_matrix(rows), RFM_FEATURES)
-    result = sweep(zs, RFM_FEATURES)
-    anchor_date = features.user_metrics_from_events(etl.shop_events(spark, data_dir)).agg(
-        F.max("last_purchase_date")
-    ).first()[0]
+    up = etl.shop_points(spark, data_dir)
+    result = sweep(up.points, RFM_FEATURES)
     write_sweep_outputs(
-        spark, result, RFM_FEATURES, run_dir(spark, "rfm_kmeans_sweep_all"), means, stds, anchor_date, profiles=False
+        spark, result, RFM_FEATURES, run_dir(spark, "rfm_kmeans_sweep_all"), up.means, up.stds, up.anchor, profiles=False
     )
-    n = zs.count()
+    n = up.points.count()
     return result.scores.select("k", "inertia", "silhouette", F.lit(n).cast("long").alias("n_points"))
 
 
@@ -203,9 +188,9 @@ def events_to_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     rows.write.mode("overwrite").parquet(f"{out}/rfm")
     stored = spark.read.parquet(f"{out}/rfm")
     matrix = scaling.feature_matrix(stored, RFM_FEATURES)
-    sample = scaling.capped_sample(matrix, TRAIN_SAMPLE, SEED).checkpoint()
-    means, stds = _scaling_stats(sample, RFM_FEATURES)
-    zs = scaling.standardise(sample, RFM_FEATURES, ddof=1).checkpoint()
+    sample = materialize(scaling.capped_sample(matrix, TRAIN_SAMPLE, SEED), "training_sample")
+    means, stds = scaling.collect_moments(sample, RFM_FEATURES)
+    zs = materialize(scaling.standardise(sample, RFM_FEATURES, ddof=1), "training_points")
     anchor_date = user_metrics.agg(F.max("last_purchase_date")).first()[0]
     result = sweep(zs, RFM_FEATURES)
     write_sweep_outputs(spark, result, RFM_FEATURES, out, means, stds, anchor_date, labelled_points=False, profiles=False)
@@ -215,7 +200,7 @@ def events_to_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nine_feature_kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploratory sweep: nine population-scaled features, every user."""
-    zs = etl.nine_feature_zscores(spark, data_dir).checkpoint()
+    zs = materialize(etl.nine_feature_zscores(spark, data_dir), "nine_feature_points")
     result = sweep(zs, NINE_FEATURES)
     write_sweep_outputs(
         spark, result, NINE_FEATURES, run_dir(spark, "nine_feature_sweep"), labelled_points=False, profiles=False
@@ -226,15 +211,14 @@ def nine_feature_kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def large_scale_kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sweep over every user with scaling and silhouette estimated on samples."""
-    rows = etl.events_to_rfm(spark, data_dir)
-    matrix = scaling.feature_matrix(rows, RFM_FEATURES).checkpoint()
+    metrics_table = etl.shop_user_metrics(spark, data_dir)
+    rows = rfm.rfm_features(metrics_table)
+    matrix = materialize(scaling.feature_matrix(rows, RFM_FEATURES), "feature_matrix")
     stats_sample = scaling.capped_sample(matrix, SCALING_SAMPLE, SEED)
-    means, stds = _scaling_stats(stats_sample, RFM_FEATURES)
-    zs = scaling.standardise_with(matrix, RFM_FEATURES, means, stds).checkpoint()
+    means, stds = scaling.collect_moments(stats_sample, RFM_FEATURES)
+    zs = materialize(scaling.standardise_with(matrix, RFM_FEATURES, means, stds), "training_points")
     result = sweep(zs, RFM_FEATURES, silhouette_sample=SILHOUETTE_SAMPLE)
-    anchor_date = features.user_metrics_from_events(etl.shop_events(spark, data_dir)).agg(
-        F.max("last_purchase_date")
-    ).first()[0]
+    anchor_date = metrics_table.agg(F.max("last_purchase_date")).first()[0]
     write_sweep_outputs(
         spark, result, RFM_FEATURES, run_dir(spark, "large_scale_sweep"), means, stds, anchor_date,
         labelled_points=False, profiles=False,
@@ -250,22 +234,17 @@ def large_scale_kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_k5_all_users(spark: SparkSession, data_dir: str):
-    zs = _shop_points(spark, data_dir)
-    pts = clustering.collapse_points(zs, RFM_FEATURES)
-    return zs, clustering.fit_many(pts, RFM_FEATURES, [5], n_starts=N_STARTS, seed=SEED)
+    up = etl.shop_points(spark, data_dir)
+    pts = clustering.collapse_points(up.points, RFM_FEATURES)
+    return up, clustering.fit_many(pts, RFM_FEATURES, [5], n_starts=N_STARTS, seed=SEED)
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit k = 5 on every shop user (best of ten starts) and save it as a model table."""
-    zs, fitted = _fit_k5_all_users(spark, data_dir)
+    up, fitted = _fit_k5_all_users(spark, data_dir)
     best = clustering.best_of(fitted, 5)
-    rows = etl.events_to_rfm(spark, data_dir)
-    means, stds = _scaling_stats(scaling.feature_matrix(rows), RFM_FEATURES)
-    anchor_date = features.user_metrics_from_events(etl.shop_events(spark, data_dir)).agg(
-        F.max("last_purchase_date")
-    ).first()[0]
     model, cents = model_tables(
-        spark, 5, "rfm_kmeans_k5", best.centres, means, stds, anchor_date, dt.datetime.now().replace(microsecond=0)
+        spark, 5, "rfm_kmeans_k5", best.centres, up.means, up.stds, up.anchor, dt.datetime.now().replace(microsecond=0)
     )
     save_model(model, cents, run_dir(spark, "kmeans_fit"))
     return spark.createDataFrame(
@@ -287,8 +266,7 @@ def kmeans_restart_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 def warm_start_kmeans_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lloyd iterations from the saved k = 5 centres on the current users."""
     model = scoring.scoring_model(spark, data_dir)
-    zs = _shop_points(spark, data_dir)
-    pts = clustering.collapse_points(zs, RFM_FEATURES)
+    pts = clustering.collapse_points(etl.shop_points(spark, data_dir).points, RFM_FEATURES)
     done = clustering.lloyd(pts, RFM_FEATURES, {"k5": list(model.centres)}, relocate_empty=False)["k5"]
     return spark.createDataFrame(
         [(cid, *c, int(round(done.sizes.get(cid, 0.0))), done.moves) for cid, c in done.centres],

@@ -34,3 +34,18 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/shopseg/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    Cuts the lineage (a lost executor re-reads the table instead of
+    recomputing the pipeline behind it), fixes non-deterministic columns such
+    as generated ids, and gives later stages a columnar input with
+    pushdown.  Cheaper than an RDD checkpoint, which computes its input twice
+    unless it is cached.
+    """
+    spark = df.sparkSession
+    path = f"{run_dir(spark, name)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
