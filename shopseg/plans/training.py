@@ -53,6 +53,7 @@ def sweep(
     spark = points.sparkSession
     pts = clustering.collapse_points(points, feats)
     fitted = clustering.fit_many(pts, feats, ks, n_starts=n_starts, seed=seed)
+    pts.unpersist()
     best = {k: clustering.best_of(fitted, k) for k in ks}
     labelled = clustering.with_labels(points, feats, {k: best[k].centres for k in ks})
     label_cols = [f"cluster_{k}" for k in ks]
@@ -146,6 +147,7 @@ def segment_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     anchor_date = etl.metrics_export_load(spark, data_dir).agg(F.max("last_purchase_date")).first()[0]
     pts = clustering.collapse_points(zs, RFM_FEATURES)
     fitted = clustering.fit_many(pts, RFM_FEATURES, [5], n_starts=N_STARTS, seed=SEED)
+    pts.unpersist()
     best = clustering.best_of(fitted, 5)
     out = run_dir(spark, "segment_model")
     model, cents = model_tables(
@@ -236,7 +238,9 @@ def large_scale_kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fit_k5_all_users(spark: SparkSession, data_dir: str):
     up = etl.shop_points(spark, data_dir)
     pts = clustering.collapse_points(up.points, RFM_FEATURES)
-    return up, clustering.fit_many(pts, RFM_FEATURES, [5], n_starts=N_STARTS, seed=SEED)
+    fitted = clustering.fit_many(pts, RFM_FEATURES, [5], n_starts=N_STARTS, seed=SEED)
+    pts.unpersist()
+    return up, fitted
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,7 +272,52 @@ def warm_start_kmeans_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     model = scoring.scoring_model(spark, data_dir)
     pts = clustering.collapse_points(etl.shop_points(spark, data_dir).points, RFM_FEATURES)
     done = clustering.lloyd(pts, RFM_FEATURES, {"k5": list(model.centres)}, relocate_empty=False)["k5"]
+    pts.unpersist()
     return spark.createDataFrame(
         [(cid, *c, int(round(done.sizes.get(cid, 0.0))), done.moves) for cid, c in done.centres],
         "cluster int, recency double, frequency double, monetary double, size long, iterations int",
     )
+
+
+def segment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the current users pull the saved k = 5 segments.
+
+    Refits the saved centres on the current users (as
+    :func:`warm_start_kmeans_refit`) and reports, per cluster, the distance
+    the centre moved, the users labelled with it before and after the refit,
+    and the users who left it.  Large shifts or many leavers mean the saved
+    model no longer describes the customer base.
+    """
+    model = scoring.scoring_model(spark, data_dir)
+    up = etl.shop_points(spark, data_dir)
+    pts = clustering.collapse_points(up.points, RFM_FEATURES)
+    refit = clustering.lloyd(pts, RFM_FEATURES, {"k5": list(model.centres)}, relocate_empty=False)["k5"]
+    pts.unpersist()
+    labelled = clustering.with_labels(
+        up.points, RFM_FEATURES, {"saved": list(model.centres), "refit": list(refit.centres)}
+    )
+    counts = labelled.groupBy(F.col("cluster_saved").alias("cluster")).agg(
+        F.count(F.lit(1)).alias("saved_users"),
+        F.count_if(F.col("cluster_refit") != F.col("cluster_saved")).alias("moved_out"),
+    )
+    after = labelled.groupBy(F.col("cluster_refit").alias("cluster")).agg(F.count(F.lit(1)).alias("refit_users"))
+    new = dict(refit.centres)
+    shifts = spark.createDataFrame(
+        [
+            (cid, float(sum((a - b) ** 2 for a, b in zip(c, new[cid])) ** 0.5), refit.moves)
+            for cid, c in model.centres
+        ],
+        "cluster int, shift double, iterations int",
+    )
+    return (
+        shifts.join(counts, "cluster", "left")
+        .join(after, "cluster", "left")
+        .select(
+            "cluster",
+            "shift",
+            F.coalesce("saved_users", F.lit(0)).cast("long").alias("saved_users"),
+            F.coalesce("refit_users", F.lit(0)).cast("long").alias("refit_users"),
+            F.coalesce("moved_out", F.lit(0)).cast("long").alias("moved_out"),
+            "iterations",
+        )
+    )

@@ -70,3 +70,12 @@ def test_sweep_over_all_users(spark, sf0001, points):
     assert all(-1.0 <= r["silhouette"] <= 1.0 for r in rows)
     total = ((points - points.mean(0)) ** 2).sum()
     assert all(0.0 <= r["inertia"] <= total + 1e-6 for r in rows)
+
+
+def test_segment_drift_accounts_for_every_user(spark, sf0001, points):
+    rows = training.segment_drift(spark, sf0001).collect()
+    assert sorted(r["cluster"] for r in rows) == [0, 1, 2, 3, 4]
+    assert sum(r["saved_users"] for r in rows) == len(points) == sum(r["refit_users"] for r in rows)
+    assert all(r["shift"] >= 0 and 0 <= r["moved_out"] <= r["saved_users"] for r in rows)
+    # Users leave one cluster and arrive in another: the net change is the difference of the flows.
+    assert sum(r["refit_users"] - r["saved_users"] for r in rows) == 0
