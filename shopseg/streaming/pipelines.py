@@ -1,23 +1,28 @@
 """Structured Streaming versions of the cleaning, metrics and scoring jobs.
 
 Events arrive as files in a landing folder and are read as a stream in
-arrival order.  Each micro-batch is handled in ``foreachBatch`` in two
-steps:
-
-1. The batch's rows (deduplicated candidates, or raw rows where the job
-   needs them) are written to a log folder named after the batch id.  A
-   batch that is replayed after a stop overwrites its own folder, so it is
-   written at most once in effect.
-2. Only what the batch can change is recomputed from the log: the event
-   days it touched for the cleaned-event table, the users it touched for
-   the metrics table.  The result is published with an atomic table
-   replacement (or a dynamic partition overwrite for the day-partitioned
-   event table).
-
-Because every recomputation starts from the log, a late row or a better
-dedup survivor arriving in a later batch gives exactly the table the batch
-job would give, and the job can be stopped at any point and restarted from
-its checkpoint.
+arrival order.  Each micro-batch is handled in ``foreachBatch``:
+
+1. The batch's dedup candidates (or raw rows, for scoring) are written to a
+   log folder named after the batch id and partitioned by event day.  A
+   batch replayed after a stop overwrites its own folder, so it is written
+   at most once in effect.
+2. Only what the batch can change is recomputed.  The *survivor* table
+   holds the best row of every (user, day, type, product) group seen so far,
+   partitioned by event day; the days a batch touched are recomputed from
+   the log (partition pruning reads only those days) and replaced with a
+   dynamic partition overwrite.  A touched day always keeps at least one
+   survivor, so no day ever has to be emptied.  Valid events are the
+   survivors within the price range.
+3. For the metrics, per-(user, day) partial aggregates of the touched days
+   are rebuilt the same way, and only the users in the batch are
+   re-aggregated from their partials (one row per user and day, not per
+   event) and upserted into the metrics table, published atomically.
+
+Recomputing from the log means a late row, or a better dedup survivor
+arriving in a later batch, gives exactly the table the batch job would
+give; the job can be stopped at any point and restarted from its
+checkpoint, and a replayed batch rewrites the same partitions.
 """
 
 from __future__ import annotations
@@ -27,7 +32,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopseg.operators import cleaning, metrics
+from shopseg.functions.columns import safe_ratio
+from shopseg.operators import cleaning
 from shopseg.schemas import CLEAN_EVENT_COLUMNS, EVENT_SCHEMA, USER_METRICS_COLUMNS
 from shopseg.sources import atomic
 from shopseg.sources.models import SegmentModel
@@ -54,15 +60,22 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
     query.awaitTermination()
 
 
-def _log_batch(df: DataFrame, log: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+# Rows per file in day-partitioned writes: one file per day for small days,
+# several for large ones.
+MAX_ROWS_PER_FILE = 5_000_000
 
 
-def _read_log(spark: SparkSession, log: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.option("basePath", log).parquet(f"{log}/batch_id=*")
+def _log_batch(df: DataFrame, log: str, batch_id: int, by_day: bool = False) -> None:
+    if by_day:
+        df = df.repartition("event_date")
+        writer = df.write.mode("overwrite").option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy("event_date")
+    else:
+        writer = df.write.mode("overwrite")
+    writer.parquet(f"{log}/batch_id={batch_id}")
+
+
+def _read_log(spark: SparkSession, log: str) -> DataFrame:
+    return spark.read.option("basePath", log).parquet(f"{log}/batch_id=*")
 
 
 def _days_filter(days: list) -> F.Column:
@@ -73,40 +86,93 @@ def _days_filter(days: list) -> F.Column:
     return cond
 
 
+def _replace_days(df: DataFrame, path: str) -> None:
+    """Replace the day partitions present in ``df`` and leave the others alone."""
+    (
+        df.repartition("event_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        .partitionBy("event_date")
+        .parquet(path)
+    )
+
+
+def update_survivors(spark: SparkSession, batch: DataFrame, batch_id: int, state: str) -> list:
+    """Fold one batch of raw events into the survivor table; returns the touched days."""
+    log = f"{state}/candidates"
+    cand = cleaning.dedup_events(
+        cleaning.keep_allowed_types(cleaning.clean_events(batch, allowed_types=cleaning.ALLOWED_TYPES))
+    )
+    _log_batch(cand, log, batch_id, by_day=True)
+    mine = spark.read.parquet(f"{log}/batch_id={batch_id}")
+    days = [r["event_date"] for r in mine.select("event_date").distinct().collect()]
+    if days:
+        touched = _read_log(spark, log).where(_days_filter(days)).select(*CLEAN_EVENT_COLUMNS)
+        _replace_days(cleaning.dedup_events(touched), f"{state}/survivors")
+    return days
+
+
+def read_survivors(spark: SparkSession, state: str) -> DataFrame:
+    return spark.read.parquet(f"{state}/survivors").select(*CLEAN_EVENT_COLUMNS)
+
+
+def valid_events(spark: SparkSession, state: str) -> DataFrame:
+    """The current valid events: survivors within the price range."""
+    return cleaning.keep_price_range(read_survivors(spark, state))
+
+
 def clean_events_stream(
-    spark: SparkSession, landing: str, table: str, state: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, state: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
-    """Keep a table of valid, deduplicated events up to date.
-
-    Each batch logs its own top-1-per-group candidates, then recomputes the
-    event days it touched from all candidates of those days: a group's
-    survivor is the best row of the whole stream so far, and the group is
-    dropped exactly when that survivor is out of range.  The new table is
-    the old one without the touched days plus the recomputed days,
-    published atomically.
-    """
-    log = f"{state}/candidates"
+    """Keep the table of valid, deduplicated events up to date as events arrive."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cand = cleaning.dedup_events(
-            cleaning.keep_allowed_types(cleaning.clean_events(batch, allowed_types=cleaning.ALLOWED_TYPES))
-        )
-        _log_batch(cand, log, batch_id)
-        mine = spark.read.parquet(f"{log}/batch_id={batch_id}")
-        days = [r["event_date"] for r in mine.select("event_date").distinct().collect()]
-        if not days:
-            return
-        touched = _read_log(spark, log).select(*CLEAN_EVENT_COLUMNS).where(_days_filter(days))
-        fresh = cleaning.keep_price_range(cleaning.dedup_events(touched))
-        if atomic.latest_version(spark, table) is None:
-            merged = fresh
-        else:
-            old = atomic.read_current(spark, table)
-            merged = old.where(~F.coalesce(_days_filter(days), F.lit(False))).unionByName(fresh)
-        atomic.replace_table(merged.select(*CLEAN_EVENT_COLUMNS), table)
+        update_survivors(spark, batch, batch_id, state)
 
     _run(event_stream(spark, landing, files_per_batch), handle, checkpoint, "clean_events_stream")
-    return atomic.read_current(spark, table)
+    return valid_events(spark, state)
+
+
+def _day_partials(survivors: DataFrame) -> DataFrame:
+    """Per (user, day): what the day adds to the user's metrics."""
+    ok = F.col("price").between(cleaning.PRICE_LOW, cleaning.PRICE_HIGH)
+    buy = ok & (F.col("event_type") == F.lit("purchase"))
+    return survivors.groupBy("user_id", "event_date").agg(
+        F.count_if(ok).alias("kept"),
+        F.count_if(buy).alias("purchase"),
+        F.count_if(ok & (F.col("event_type") == F.lit("view"))).alias("view"),
+        F.count_if(ok & (F.col("event_type") == F.lit("cart"))).alias("cart"),
+        F.sum(F.when(buy, F.col("price"))).alias("spent"),
+        F.max(F.when(buy, F.col("event_date"))).alias("last_purchase_date"),
+        F.collect_set(F.when(ok, F.col("category_code"))).alias("categories"),
+        F.collect_set(F.when(ok, F.col("brand"))).alias("brands"),
+    )
+
+
+def _metrics_from_partials(partials: DataFrame) -> DataFrame:
+    agg = partials.groupBy("user_id").agg(
+        F.sum("kept").alias("kept"),
+        F.sum("purchase").alias("purchase"),
+        F.sum("view").alias("view"),
+        F.sum("cart").alias("cart"),
+        F.sum("spent").alias("spent"),
+        F.max("last_purchase_date").alias("last_purchase_date"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("categories")))).alias("unique_categories"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("brands")))).alias("unique_brands"),
+    )
+    return agg.where(F.col("kept") > 0).select(
+        "user_id",
+        F.col("purchase").cast("long").alias("purchase"),
+        F.col("view").cast("long").alias("view"),
+        F.col("cart").cast("long").alias("cart"),
+        F.coalesce("spent", F.lit(0.0)).alias("total_spent"),
+        F.when(F.col("purchase") > 0, F.col("spent") / F.col("purchase")).otherwise(F.lit(0.0)).alias("avg_purchase_price"),
+        "last_purchase_date",
+        F.col("unique_categories").cast("long").alias("unique_categories"),
+        F.col("unique_brands").cast("long").alias("unique_brands"),
+        safe_ratio("purchase", "view").alias("conversion_rate"),
+    )
 
 
 def user_metrics_stream(
@@ -114,20 +180,21 @@ def user_metrics_stream(
 ) -> DataFrame:
     """Keep the per-user metrics table up to date from the event stream.
 
-    Each batch logs its dedup candidates, then recomputes the metrics of the
-    users it touched from all of their candidates and upserts them by user;
-    a late row changes only its own user's row.  Users whose rows all fail
+    A late row changes only its own user's row; users whose rows all fail
     filtering disappear, as in the batch job.
     """
-    log = f"{state}/candidates"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cand = cleaning.dedup_events(cleaning.keep_allowed_types(cleaning.clean_events(batch, allowed_types=cleaning.ALLOWED_TYPES)))
-        _log_batch(cand, log, batch_id)
-        mine = spark.read.parquet(f"{log}/batch_id={batch_id}")
-        touched = mine.select("user_id").distinct()
-        history = _read_log(spark, log).select(*CLEAN_EVENT_COLUMNS).join(touched, "user_id", "left_semi")
-        fresh = metrics.user_metrics(cleaning.keep_price_range(cleaning.dedup_events(history)))
+        days = update_survivors(spark, batch, batch_id, state)
+        if not days:
+            return
+        survivors = spark.read.parquet(f"{state}/survivors").where(_days_filter(days))
+        _replace_days(_day_partials(survivors), f"{state}/partials")
+        touched = (
+            spark.read.parquet(f"{state}/candidates/batch_id={batch_id}").select("user_id").distinct()
+        )
+        partials = spark.read.parquet(f"{state}/partials").join(touched, "user_id", "left_semi")
+        fresh = _metrics_from_partials(partials)
         if atomic.latest_version(spark, table) is None:
             merged = fresh
         else:
