@@ -4,7 +4,7 @@ A table is a folder holding immutable snapshot folders and a commit log::
 
     <table>/_staging/          the attempt in progress (replaced by each attempt)
     <table>/snapshots/<v>/     complete snapshots, published by one rename
-    <table>/_commits/          one small JSON record per published snapshot
+    <table>/_commits/<v>       one empty marker file per published snapshot
 
 Readers resolve the latest commit record and read only that snapshot, so
 they see either the old contents or the new ones, never a partial write.
@@ -19,7 +19,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -29,13 +28,16 @@ def _fs(spark: SparkSession, path: str):
 
 
 def latest_version(spark: SparkSession, table: str) -> str | None:
-    """The newest committed snapshot of ``table``, or None before the first."""
+    """The newest committed snapshot of ``table``, or None before the first.
+
+    Versions sort by their time prefix, so the newest is the largest name.
+    """
     fs, p = _fs(spark, f"{table}/_commits")
     if not fs.exists(p):
         return None
-    commits = spark.read.schema("version string").json(f"{table}/_commits")
-    row = commits.agg(F.max("version").alias("v")).first()
-    return row["v"] if row else None
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    names = [n for n in names if not n.startswith((".", "_"))]
+    return max(names) if names else None
 
 
 def read_current(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFrame:
@@ -50,7 +52,7 @@ def replace_table(df: DataFrame, table: str, fmt: str = "parquet", **options) ->
     """Replace the contents of ``table`` with ``df`` atomically; returns the version.
 
     The data is written to the staging folder, published with one rename and
-    only then recorded in the commit log.
+    only then recorded by creating its commit marker.
     """
     spark = df.sparkSession
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
@@ -61,6 +63,6 @@ def replace_table(df: DataFrame, table: str, fmt: str = "parquet", **options) ->
     fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst):
         raise OSError(f"could not publish snapshot {version} of {table}")
-    record = spark.createDataFrame([(version, int(time.time()))], "version string, committed_at long")
-    record.coalesce(1).write.mode("append").json(f"{table}/_commits")
+    _, marker = _fs(spark, f"{table}/_commits/{version}")
+    fs.create(marker, False).close()
     return version

@@ -33,11 +33,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopseg.functions.columns import safe_ratio
-from shopseg.operators import cleaning
+from shopseg.operators import cleaning, rfm
 from shopseg.schemas import CLEAN_EVENT_COLUMNS, EVENT_SCHEMA, USER_METRICS_COLUMNS
 from shopseg.sources import atomic
 from shopseg.sources.models import SegmentModel
-from shopseg.sources.upsert import upsert
 
 
 def event_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -206,6 +205,52 @@ def user_metrics_stream(
     return atomic.read_current(spark, table)
 
 
+def _raw_partials(batch: DataFrame) -> DataFrame:
+    """Per user, what one batch of raw rows adds to the scoring features.
+
+    Scoring takes spend, last purchase and diversity from raw rows, repeats
+    included, so these parts simply add up over batches.
+    """
+    is_purchase = F.col("event_type") == F.lit("purchase")
+    return (
+        batch.where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(
+            F.sum(F.when(is_purchase, F.col("price"))).alias("spent"),
+            F.count(F.when(is_purchase, F.col("price"))).alias("priced"),
+            F.max(F.when(is_purchase, F.to_date("event_time"))).alias("last_purchase_date"),
+            F.collect_set("category_code").alias("categories"),
+            F.collect_set("brand").alias("brands"),
+        )
+    )
+
+
+def _scoring_features(raw_parts: DataFrame, clean_parts: DataFrame) -> DataFrame:
+    """Per user with a kept event: counts from kept rows, the rest from raw rows."""
+    counts = clean_parts.groupBy("user_id").agg(
+        F.sum("kept").alias("kept"), F.sum("purchase").alias("purchase"), F.sum("view").alias("view"), F.sum("cart").alias("cart")
+    ).where(F.col("kept") > 0)
+    raw = raw_parts.groupBy("user_id").agg(
+        F.sum("spent").alias("spent"),
+        F.sum("priced").alias("priced"),
+        F.max("last_purchase_date").alias("last_purchase_date"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("categories")))).alias("unique_categories"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("brands")))).alias("unique_brands"),
+    )
+    return counts.join(raw, "user_id", "left").select(
+        "user_id",
+        F.col("purchase").cast("long").alias("purchase"),
+        F.col("view").cast("long").alias("view"),
+        F.col("cart").cast("long").alias("cart"),
+        F.coalesce("spent", F.lit(0.0)).alias("total_spent"),
+        F.when(F.col("priced") > 0, F.col("spent") / F.col("priced")).otherwise(F.lit(0.0)).alias("avg_purchase_price"),
+        "last_purchase_date",
+        F.coalesce("unique_categories", F.lit(0)).cast("long").alias("unique_categories"),
+        F.coalesce("unique_brands", F.lit(0)).cast("long").alias("unique_brands"),
+        safe_ratio("purchase", "view").alias("conversion_rate"),
+    )
+
+
 def scoring_stream(
     spark: SparkSession,
     landing: str,
@@ -214,52 +259,50 @@ def scoring_stream(
     counts_table: str,
     state: str,
     checkpoint: str,
-    build: Callable[[DataFrame], DataFrame],
     classify: Callable[[DataFrame, SegmentModel], DataFrame],
     files_per_batch: int = 1,
 ) -> DataFrame:
     """Classify new clients as their events arrive, with the model's scaling.
 
-    The batch's raw rows are logged (the scoring features take spend and
-    diversity from raw rows, repeats included).  The features of the users
-    the batch touched are rebuilt from their whole history; when the batch
-    moves the latest purchase day (which every recency is measured to),
-    every user is rescored.  Classes are upserted by user and the per-class
-    counts table is republished after every batch.
+    Each batch updates the survivor state and day partials (for the event
+    counts) and appends its raw per-user parts (for spend, last purchase and
+    diversity); the per-user feature table is upserted for the batch's
+    users only.  Recency is measured to the latest purchase day of all
+    users, which a batch may move, so every user is then re-classified from
+    the feature table (one row per user, no event is re-read), and the
+    per-class counts table is republished.
     """
-    log = f"{state}/raw"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _log_batch(batch, log, batch_id)
-        everything = _read_log(spark, log).select(*EVENT_SCHEMA.fieldNames())
-        mine = spark.read.parquet(f"{log}/batch_id={batch_id}")
-        touched = mine.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-        classes = classify(build(everything), model)
-        if atomic.latest_version(spark, table) is None:
-            merged = classes
+        days = update_survivors(spark, batch, batch_id, state)
+        if days:
+            survivors = spark.read.parquet(f"{state}/survivors").where(_days_filter(days))
+            _replace_days(_day_partials(survivors), f"{state}/partials")
+        _raw_partials(batch).write.mode("overwrite").parquet(f"{state}/raw_partials/batch_id={batch_id}")
+        touched = spark.read.parquet(f"{state}/raw_partials/batch_id={batch_id}").select("user_id")
+        if not days or touched.limit(1).count() == 0:
+            return
+        raw_parts = _read_log(spark, f"{state}/raw_partials").join(touched, "user_id", "left_semi")
+        clean_parts = spark.read.parquet(f"{state}/partials").join(touched, "user_id", "left_semi")
+        fresh = _scoring_features(raw_parts, clean_parts)
+        feature_table = f"{state}/features"
+        if atomic.latest_version(spark, feature_table) is None:
+            merged = fresh
         else:
-            old = atomic.read_current(spark, table)
-            changed = classes.join(touched, "user_id", "left_semi")
-            anchor_moved = _anchor_moved(spark, everything, mine)
-            merged = classes if anchor_moved else upsert(old, changed, ["user_id"])
-        atomic.replace_table(merged.select("user_id", "client_class"), table)
+            old = atomic.read_current(spark, feature_table)
+            merged = old.join(touched, "user_id", "left_anti").unionByName(fresh)
+        atomic.replace_table(merged, feature_table)
+        classes = classify(rfm.rfm_features(atomic.read_current(spark, feature_table)), model)
+        atomic.replace_table(classes.select("user_id", "client_class"), table)
         current = atomic.read_current(spark, table)
         ids = spark.createDataFrame([(cid,) for cid, _ in model.centres], "cluster int")
         counts = current.groupBy(F.col("client_class").alias("cluster")).agg(F.count(F.lit(1)).alias("clients"))
         atomic.replace_table(
-            ids.join(counts, "cluster", "left").select("cluster", F.coalesce("clients", F.lit(0)).cast("long").alias("clients")),
+            ids.join(counts, "cluster", "left").select(
+                "cluster", F.coalesce("clients", F.lit(0)).cast("long").alias("clients")
+            ),
             counts_table,
         )
 
     _run(event_stream(spark, landing, files_per_batch), handle, checkpoint, "scoring_stream")
     return atomic.read_current(spark, table)
-
-
-def _anchor_moved(spark: SparkSession, everything: DataFrame, batch: DataFrame) -> bool:
-    """Whether the batch holds a purchase day at or after the latest one seen before."""
-    is_purchase = F.col("event_type") == F.lit("purchase")
-    newest = batch.where(is_purchase).agg(F.max(F.to_date("event_time"))).first()[0]
-    if newest is None:
-        return False
-    overall = everything.where(is_purchase).agg(F.max(F.to_date("event_time"))).first()[0]
-    return overall is not None and newest >= overall
