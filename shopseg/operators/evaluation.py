@@ -36,23 +36,59 @@ def label_points(zs: DataFrame, features: Sequence[str], centres: Centres, key:
     )
 
 
-def profile(labelled: DataFrame, features: Sequence[str], group: Sequence[str] = ("cluster",), approx: bool = False, accuracy: int = 10_000) -> DataFrame:
-    """Mean, median and count of each feature per cluster.
-
-    The exact median interpolates between the two middle values (1, 2, 3,
-    10 gives 2.5); it holds a cluster's values in one task.  With
-    ``approx`` the median is a ``percentile_approx`` whose rank error is at
-    most 1/accuracy of the count, with a fixed-size buffer per cluster.
+def exact_medians(
+    df: DataFrame, features: Sequence[str], group: Sequence[str], accuracy: int = 10_000
+) -> DataFrame:
+    """Exact medians per group without holding a group's values in one task.
+
+    Pass one brackets the middle rank: ``percentile_approx`` at
+    0.5 -/+ 3/accuracy, whose rank error is at most n/accuracy, so the true
+    middle value(s) lie inside the bracket.  Pass two counts the values below
+    the bracket and collects only the values inside it (about 6n/accuracy
+    per group), sorts them and picks the middle one, or the average of the
+    two middle ones for an even count.  The per-group brackets are one row
+    per group, a bounded broadcast.
     """
+    q = 3.0 / accuracy
+    brackets = df.groupBy(*group).agg(
+        *[F.percentile_approx(f, [0.5 - q, 0.5 + q], accuracy).alias(f"b_{f}") for f in features]
+    )
+    joined = df.join(F.broadcast(brackets), list(group))
     aggs = []
     for f in features:
-        med = F.percentile_approx(f, 0.5, accuracy) if approx else F.median(f)
+        lo, hi = F.col(f"b_{f}")[0], F.col(f"b_{f}")[1]
         aggs += [
-            F.avg(f).alias(f"{f}_mean"),
-            med.cast("double").alias(f"{f}_median"),
-            F.count(f).alias(f"{f}_count"),
+            F.count(f).alias(f"n_{f}"),
+            F.count_if(F.col(f) < lo).alias(f"below_{f}"),
+            F.sort_array(F.collect_list(F.when(F.col(f).between(lo, hi), F.col(f)))).alias(f"mid_{f}"),
         ]
-    return labelled.groupBy(*group).agg(*aggs)
+    parts = joined.groupBy(*group).agg(*aggs)
+    out = []
+    for f in features:
+        n, below, mid = F.col(f"n_{f}"), F.col(f"below_{f}"), F.col(f"mid_{f}")
+        lower = F.try_element_at(mid, (F.floor((n - 1) / 2) - below + 1).cast("int"))
+        upper = F.try_element_at(mid, (F.floor(n / 2) - below + 1).cast("int"))
+        out.append(F.when(n > 0, (lower + upper) / 2).alias(f"{f}_median"))
+    return parts.select(*group, *out)
+
+
+def profile(labelled: DataFrame, features: Sequence[str], group: Sequence[str] = ("cluster",), approx: bool = False, accuracy: int = 10_000) -> DataFrame:
+    """Mean, median and count of each feature per cluster.
+
+    The exact median interpolates between the two middle values (1, 2, 3,
+    10 gives 2.5) and is computed by :func:`exact_medians`, so no cluster's
+    values are gathered in one task.  With ``approx`` the median is a
+    ``percentile_approx`` whose rank error is at most 1/accuracy of the
+    count, in one pass.
+    """
+    stats = labelled.groupBy(*group).agg(
+        *[e for f in features for e in (F.avg(f).alias(f"{f}_mean"), F.count(f).alias(f"{f}_count"))],
+        *([F.percentile_approx(f, 0.5, accuracy).cast("double").alias(f"{f}_median") for f in features] if approx else []),
+    )
+    if not approx:
+        stats = stats.join(exact_medians(labelled, features, group, accuracy), list(group))
+    cols = [c for f in features for c in (f"{f}_mean", f"{f}_median", f"{f}_count")]
+    return stats.select(*group, *cols)
 
 
 def feature_means(prof: DataFrame, features: Sequence[str], group: Sequence[str] = ("cluster",)) -> DataFrame:

@@ -105,3 +105,14 @@ def test_nearest_centre_ties_go_to_lower_id(spark):
     df = points(spark, [(0.5, 0, 0)])
     lab = evaluation.label_points(df, FEATS, [(0, (0.0, 0.0, 0.0)), (1, (1.0, 0.0, 0.0))]).first()
     assert lab["cluster"] == 0 and lab["distance"] == 0.5
+
+
+@pytest.mark.parametrize("accuracy", [10_000, 50])
+def test_exact_medians_match_brute_force(spark, accuracy):
+    rng = np.random.default_rng(11)
+    groups = {0: np.round(rng.exponential(size=4001), 2), 1: rng.integers(0, 5, size=1000).astype(float), 2: np.array([3.0])}
+    rows = [(i, g, float(v), 0.0, 0.0) for g, vals in groups.items() for i, v in enumerate(vals)]
+    df = spark.createDataFrame(rows, "user_id long, cluster int, recency double, frequency double, monetary double")
+    got = {r["cluster"]: r["recency_median"] for r in evaluation.exact_medians(df, ["recency"], ["cluster"], accuracy).collect()}
+    for g, vals in groups.items():
+        assert got[g] == pytest.approx(float(np.median(vals)), abs=1e-12)
