@@ -9,6 +9,7 @@ per Lloyd pass, and only centres and scores reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -99,25 +100,32 @@ def write_sweep_outputs(
         prof = evaluation.profile(_long(result.labelled, feats, ks), feats, group=("k", "cluster"))
         prof.write.mode("overwrite").partitionBy("k").option("header", True).csv(f"{out}/profiles")
     trained_at = dt.datetime.now().replace(microsecond=0)
-    for k in ks:
-        m = result.models[k]
-        if len(feats) == len(RFM_FEATURES) and list(feats) == RFM_FEATURES:
-            model, cents = model_tables(
+    if list(feats) == RFM_FEATURES:
+        tables = [
+            model_tables(
                 spark,
                 k,
                 f"rfm_kmeans_k{k}",
-                m.centres,
+                result.models[k].centres,
                 tuple(means or (0.0, 0.0, 0.0)),
                 tuple(stds or (1.0, 1.0, 1.0)),
                 anchor,
                 trained_at,
             )
-            save_model(model, cents, f"{out}/models")
-        else:
-            rows = [(k, cid, [float(v) for v in c]) for cid, c in m.centres]
-            spark.createDataFrame(rows, "k int, cluster int, centre array<double>").write.mode("append").parquet(
-                f"{out}/models/centres"
-            )
+            for k in ks
+        ]
+        models = reduce(DataFrame.unionByName, [t[0] for t in tables])
+        centres = reduce(DataFrame.unionByName, [t[1] for t in tables])
+        # One write per table, one folder per k.
+        models.write.mode("overwrite").partitionBy("k").parquet(f"{out}/models/models")
+        centres.join(models.select("model_id", "k"), "model_id").write.mode("overwrite").partitionBy("k").parquet(
+            f"{out}/models/centroids"
+        )
+    else:
+        rows = [(k, cid, [float(v) for v in c]) for k in ks for cid, c in result.models[k].centres]
+        spark.createDataFrame(rows, "k int, cluster int, centre array<double>").write.mode("overwrite").partitionBy(
+            "k"
+        ).parquet(f"{out}/models/centres")
 
 
 def _export_points(spark: SparkSession, data_dir: str, sample_size: int = TRAIN_SAMPLE):
