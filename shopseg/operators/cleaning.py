@@ -217,6 +217,11 @@ QUARANTINE_COLUMNS = [
 ]
 
 
+# Duplicate rows are regenerated from their counts in chunks of this size,
+# so a row repeated a huge number of times is spread over many tasks.
+EXPAND_CHUNK = 100_000
+
+
 def quarantine_events(
     events: DataFrame,
     fills: Mapping[str, object] = DEFAULT_FILLS,
@@ -230,6 +235,13 @@ def quarantine_events(
     the dedup choice) and ``price_out_of_range`` (the group's kept row failed
     the range).  Raw values are returned, without fills.  The rows here plus
     the rows of :func:`filter_events` are exactly the input rows.
+
+    No step ranks all rows of a dedup group in one task: identical rows are
+    first collapsed with a count (combined on the map side), survivors come
+    from the map-side-limited dedup, each row variant is joined to its
+    group's survivor (adaptive execution splits a skewed key), only the few
+    variants equal to the survivor are ranked, and duplicate rows are
+    regenerated from their counts in chunks spread over tasks.
     """
     raw = events.select(*QUARANTINE_COLUMNS)
     type_filled = filled(F.col("event_type"), fills.get("event_type")) if "event_type" in fills else F.col("event_type")
@@ -239,16 +251,46 @@ def quarantine_events(
     )
     tagged = raw.withColumn("reason", early_reason)
     early = tagged.where(F.col("reason").isNotNull())
-    # Candidates carry their raw values next to the filled ones used for ranking.
-    cand = tagged.where(F.col("reason").isNull())
-    cleaned = cand.select(
-        *cleaned_columns(fills), *[F.col(c).alias(f"raw_{c}") for c in QUARANTINE_COLUMNS]
+
+    cand = tagged.where(F.col("reason").isNull()).drop("reason")
+    raw_cols = [f"raw_{c}" for c in QUARANTINE_COLUMNS]
+    cleaned = cand.select(*cleaned_columns(fills), *[F.col(c).alias(f"raw_{c}") for c in QUARANTINE_COLUMNS])
+    variants = cleaned.groupBy(*CLEAN_EVENT_COLUMNS, *raw_cols).agg(F.count(F.lit(1)).alias("copies"))
+    survivors = dedup_events(cleaned.select(*CLEAN_EVENT_COLUMNS)).select(
+        *[F.col(c).alias(f"s_{c}") for c in CLEAN_EVENT_COLUMNS]
+    )
+    # Null-safe keys: a missing event day forms its own group.
+    on = [variants[k].eqNullSafe(survivors[f"s_{k}"]) for k in DEDUP_KEYS]
+    joined = variants.join(survivors, on, "left")
+    same = F.lit(True)
+    for c in CLEAN_EVENT_COLUMNS:
+        if c not in DEDUP_KEYS:
+            same = same & F.col(c).eqNullSafe(F.col(f"s_{c}"))
+    joined = joined.withColumn("is_survivor_row", same)
+    # Among the (few) variants equal to the survivor, one stands for it.
+    pick = Window.partitionBy(*DEDUP_KEYS).orderBy(*[F.col(c).asc_nulls_last() for c in raw_cols])
+    chosen = joined.where("is_survivor_row").withColumn("chosen", F.row_number().over(pick) == 1)
+    others = joined.where(~F.col("is_survivor_row")).withColumn("chosen", F.lit(False))
+    marked = chosen.unionByName(others)
+    duplicates = marked.select(
+        *raw_cols,
+        (F.col("copies") - F.when(F.col("chosen"), 1).otherwise(0)).alias("n"),
+        F.lit("duplicate").alias("reason"),
+    )
+    out_of_range = marked.where(F.col("chosen") & ~F.col("price").between(low, high)).select(
+        *raw_cols, F.lit(1).cast("long").alias("n"), F.lit("price_out_of_range").alias("reason")
     )
-    ranked = rank_in_group(cleaned)
-    late_reason = F.when(F.col("dedup_rank") > 1, F.lit("duplicate")).when(
-        ~F.col("price").between(low, high), F.lit("price_out_of_range")
+    counted = duplicates.unionByName(out_of_range).where(F.col("n") > 0)
+    chunk = F.lit(EXPAND_CHUNK)
+    chunks = counted.select(
+        *raw_cols, "reason", "n", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / chunk).cast("long"))).alias("part")
     )
-    late = ranked.select(
-        *[F.col(f"raw_{c}").alias(c) for c in QUARANTINE_COLUMNS], late_reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
+    sized = chunks.select(
+        *raw_cols, "reason", F.least(chunk, F.col("n") - F.col("part") * chunk).alias("rows_in_part"), "part"
+    ).repartition(*raw_cols[:2], "part")
+    late = sized.select(
+        *[F.col(f"raw_{c}").alias(c) for c in QUARANTINE_COLUMNS],
+        "reason",
+        F.explode(F.sequence(F.lit(1).cast("long"), F.col("rows_in_part"))).alias("_copy"),
+    ).drop("_copy")
     return early.unionByName(late)
