@@ -149,17 +149,22 @@ def rfm_kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.scores.select("k", "inertia", "silhouette", F.lit(n).cast("long").alias("n_points"))
 
 
-def segment_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the k = 5 scoring model with its scaling statistics and anchor."""
+def train_scoring_model(spark: SparkSession, data_dir: str, out: str, k: int = 5) -> DataFrame:
+    """Fit the scoring model on the metrics export and save it as tables under ``out``.
+
+    Points are the sampled, z-scored export rows; the saved model carries the
+    sample's means and deviations and the export's anchor day, so scoring
+    jobs can reproduce the training scale.  Returns one row per cluster:
+    centre, size among the sampled points and the saved statistics.
+    """
     prepared, sample, zs, means, stds = _export_points(spark, data_dir)
     anchor_date = etl.metrics_export_load(spark, data_dir).agg(F.max("last_purchase_date")).first()[0]
     pts = clustering.collapse_points(zs, RFM_FEATURES)
-    fitted = clustering.fit_many(pts, RFM_FEATURES, [5], n_starts=N_STARTS, seed=SEED)
+    fitted = clustering.fit_many(pts, RFM_FEATURES, [k], n_starts=N_STARTS, seed=SEED)
     pts.unpersist()
-    best = clustering.best_of(fitted, 5)
-    out = run_dir(spark, "segment_model")
+    best = clustering.best_of(fitted, k)
     model, cents = model_tables(
-        spark, 5, "rfm_kmeans_k5", best.centres, means, stds, anchor_date, dt.datetime.now().replace(microsecond=0)
+        spark, k, f"rfm_kmeans_k{k}", best.centres, means, stds, anchor_date, dt.datetime.now().replace(microsecond=0)
     )
     save_model(model, cents, out)
     saved = spark.read.parquet(f"{out}/models")
@@ -178,6 +183,11 @@ def segment_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def segment_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the k = 5 scoring model with its scaling statistics and anchor."""
+    return train_scoring_model(spark, data_dir, run_dir(spark, "segment_model"))
+
+
 def rfm_kmeans_sweep_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sweep over every shop user, no sampling."""
     up = etl.shop_points(spark, data_dir)

@@ -79,3 +79,22 @@ def test_segment_drift_accounts_for_every_user(spark, sf0001, points):
     assert all(r["shift"] >= 0 and 0 <= r["moved_out"] <= r["saved_users"] for r in rows)
     # Users leave one cluster and arrive in another: the net change is the difference of the flows.
     assert sum(r["refit_users"] - r["saved_users"] for r in rows) == 0
+
+
+def test_trained_model_reloads_and_labels_alike(spark, sf0001, scratch):
+    from shopseg.operators import evaluation
+    from shopseg.sources.models import load_models
+
+    rows = sorted(training.train_scoring_model(spark, sf0001, scratch).collect(), key=lambda r: r["cluster"])
+    centres = np.array([[r[f] for f in FEATS] for r in rows])
+    assert [tuple(c) for c in centres] == sorted(tuple(c) for c in centres)
+    assert len({(r["recency_mean"], r["monetary_std"], r["anchor_date"]) for r in rows}) == 1
+    # The training points: the (whole, since small) export, z-scored with the saved statistics.
+    export = etl.rfm_preparation(spark, sf0001).collect()
+    x = np.array([[float(r[f] or 0.0) for f in FEATS] for r in export])
+    z = (x - [rows[0][f"{f}_mean"] for f in FEATS]) / [rows[0][f"{f}_std"] for f in FEATS]
+    check_fixed_point(z, centres, [r["size"] for r in rows])
+    model = load_models(spark.read.parquet(f"{scratch}/models"), spark.read.parquet(f"{scratch}/centroids"))[0]
+    pts = spark.createDataFrame([(i, *map(float, v)) for i, v in enumerate(z)], "user_id long, recency double, frequency double, monetary double")
+    again = [r["cluster"] for r in evaluation.label_points(pts, FEATS, list(model.centres)).orderBy("user_id").collect()]
+    assert again == list(((z[:, None, :] - centres[None, :, :]) ** 2).sum(-1).argmin(1))
