@@ -9,6 +9,7 @@ per Lloyd pass, and only centres and scores reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from functools import reduce
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from shopseg.schemas import NINE_FEATURES, RFM_FEATURES
 from shopseg.sources.models import model_tables, save_model
 from shopseg.sources.tables import materialize, run_dir
 
+log = logging.getLogger(__name__)
+
 SWEEP_KS = tuple(range(2, 11))
 N_STARTS = 10
 SEED = 42
@@ -128,8 +131,17 @@ def write_sweep_outputs(
         ).parquet(f"{out}/models/centres")
 
 
+def report_export_checks(spark: SparkSession, data_dir: str) -> dict[str, int]:
+    """Count the export rows failing each check and log them before training."""
+    counts = {r["check"]: r["failing_rows"] for r in etl.metrics_export_validation(spark, data_dir).collect()}
+    for check, rows in counts.items():
+        log.info("metrics export check %s: %d failing rows", check, rows)
+    return counts
+
+
 def _export_points(spark: SparkSession, data_dir: str, sample_size: int = TRAIN_SAMPLE):
-    """Sampled, z-scored training points from the metrics export."""
+    """Sampled, z-scored training points from the metrics export, after its checks."""
+    report_export_checks(spark, data_dir)
     prepared = etl.rfm_preparation(spark, data_dir)
     matrix = scaling.feature_matrix(prepared, RFM_FEATURES)
     # Exported rows may repeat a user, so the sampling unit is the whole row.

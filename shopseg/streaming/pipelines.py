@@ -37,6 +37,7 @@ from shopseg.operators import cleaning, rfm
 from shopseg.schemas import CLEAN_EVENT_COLUMNS, EVENT_SCHEMA, USER_METRICS_COLUMNS
 from shopseg.sources import atomic
 from shopseg.sources.models import SegmentModel
+from shopseg.sources.upsert import upsert
 
 
 def event_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -292,8 +293,19 @@ def scoring_stream(
             old = atomic.read_current(spark, feature_table)
             merged = old.join(touched, "user_id", "left_anti").unionByName(fresh)
         atomic.replace_table(merged, feature_table)
-        classes = classify(rfm.rfm_features(atomic.read_current(spark, feature_table)), model)
-        atomic.replace_table(classes.select("user_id", "client_class"), table)
+        classes = classify(rfm.rfm_features(atomic.read_current(spark, feature_table)), model).select(
+            "user_id", "client_class"
+        )
+        if atomic.latest_version(spark, table) is None:
+            atomic.replace_table(classes, table)
+        else:
+            # Update by user: new clients and clients whose class changed (a
+            # later purchase day moves every recency); users whose events no
+            # longer count leave the table.
+            old = atomic.read_current(spark, table)
+            changed = classes.join(old, ["user_id", "client_class"], "left_anti")
+            kept = upsert(old, changed, ["user_id"]).join(classes.select("user_id"), "user_id", "left_semi")
+            atomic.replace_table(kept, table)
         current = atomic.read_current(spark, table)
         ids = spark.createDataFrame([(cid,) for cid, _ in model.centres], "cluster int")
         counts = current.groupBy(F.col("client_class").alias("cluster")).agg(F.count(F.lit(1)).alias("clients"))
