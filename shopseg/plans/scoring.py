@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopseg.operators import evaluation, scaling
+from shopseg.operators import evaluation, rfm, scaling
 from shopseg.plans import etl, features
 from shopseg.schemas import RFM_FEATURES
 from shopseg.sources import atomic
 from shopseg.sources.models import SegmentModel, load_models, model_validity
-from shopseg.sources.tables import read_table, run_dir
+from shopseg.sources.tables import materialize, read_table, run_dir
 from shopseg.sources.upsert import upsert
 
 SCORING_MODEL = "rfm_kmeans_k5"
@@ -72,20 +72,20 @@ def write_classified(spark: SparkSession, classified: DataFrame, job: str) -> Da
 def new_client_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed scoring job: batch scaling, spend from the raw events."""
     model = scoring_model(spark, data_dir)
-    rows = features.new_client_rfm(etl.new_client_events(spark, data_dir))
+    rows = etl.new_client_rfm(spark, data_dir)
     return write_classified(spark, classify(rows, model, "batch"), "new_client_scoring")
 
 
 def new_client_scoring_model_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     model = scoring_model(spark, data_dir)
-    rows = features.new_client_rfm(etl.new_client_events(spark, data_dir))
+    rows = etl.new_client_rfm(spark, data_dir)
     return write_classified(spark, classify(rows, model, "model"), "new_client_scoring_model_scaling")
 
 
 def new_client_scoring_filtered_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     model = scoring_model(spark, data_dir)
-    rows = features.filtered_spend_rfm(etl.new_client_events(spark, data_dir))
-    return classify(rows, model, "batch")
+    metrics = materialize(features.user_metrics_from_events(etl.new_client_events(spark, data_dir)), "new_client_metrics")
+    return classify(rfm.rfm_features(metrics), model, "batch")
 
 
 def classified_clients_merge(spark: SparkSession, data_dir: str) -> DataFrame:
