@@ -281,16 +281,19 @@ def quarantine_events(
         *raw_cols, F.lit(1).cast("long").alias("n"), F.lit("price_out_of_range").alias("reason")
     )
     counted = duplicates.unionByName(out_of_range).where(F.col("n") > 0)
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("n"))).alias("_copy")
+    raw_values = [F.col(f"raw_{c}").alias(c) for c in QUARANTINE_COLUMNS]
+    # Ordinary counts are expanded where they are; only rows repeated more
+    # than a chunk are cut into chunks and spread over tasks first.
+    small = counted.where(F.col("n") <= EXPAND_CHUNK).select(*raw_values, "reason", copies).drop("_copy")
     chunk = F.lit(EXPAND_CHUNK)
-    chunks = counted.select(
-        *raw_cols, "reason", "n", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / chunk).cast("long"))).alias("part")
+    big = (
+        counted.where(F.col("n") > EXPAND_CHUNK)
+        .select(*raw_cols, "reason", "n", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / chunk).cast("long"))).alias("part"))
+        .select(*raw_cols, "reason", "part", F.least(chunk, F.col("n") - F.col("part") * chunk).alias("n"))
+        .repartition(*raw_cols[:2], "part")
+        .select(*raw_values, "reason", copies)
+        .drop("_copy")
     )
-    sized = chunks.select(
-        *raw_cols, "reason", F.least(chunk, F.col("n") - F.col("part") * chunk).alias("rows_in_part"), "part"
-    ).repartition(*raw_cols[:2], "part")
-    late = sized.select(
-        *[F.col(f"raw_{c}").alias(c) for c in QUARANTINE_COLUMNS],
-        "reason",
-        F.explode(F.sequence(F.lit(1).cast("long"), F.col("rows_in_part"))).alias("_copy"),
-    ).drop("_copy")
+    late = small.unionByName(big)
     return early.unionByName(late)

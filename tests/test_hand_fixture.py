@@ -135,3 +135,12 @@ def test_standardise_single_row_gives_zero(spark):
     one = spark.createDataFrame([(1, 5.0, 2.0, 3.0)], "user_id long, recency double, frequency double, monetary double")
     z = scaling.standardise(one).first()
     assert (z["recency"], z["frequency"], z["monetary"]) == (0.0, 0.0, 0.0)
+
+
+def test_quarantine_expands_heavily_repeated_rows(spark, monkeypatch):
+    # A made-up row loaded many times: every copy but one is a duplicate.
+    monkeypatch.setattr(cleaning, "EXPAND_CHUNK", 7)
+    row = (ts(1, 9), "view", "p1", 10, "a", "x", 10.0, 1, "s1", ts(20, 0))
+    events = spark.createDataFrame([row] * 30, EVENT_SCHEMA)
+    reasons = [r["reason"] for r in cleaning.quarantine_events(events).collect()]
+    assert reasons == ["duplicate"] * 29
