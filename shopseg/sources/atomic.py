@@ -27,6 +27,25 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str | None]:
+    """Values of a partition column, read from the folder names under ``path``.
+
+    A listing of the file system, not a Spark job; the default partition
+    (a null value) comes back as None.
+    """
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    out = []
+    prefix = f"{column}="
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix):
+            value = name[len(prefix):]
+            out.append(None if value == "__HIVE_DEFAULT_PARTITION__" else value)
+    return out
+
+
 def latest_version(spark: SparkSession, table: str) -> str | None:
     """The newest committed snapshot of ``table``, or None before the first.
 

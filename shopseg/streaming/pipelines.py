@@ -27,6 +27,7 @@ checkpoint, and a replayed batch rewrites the same partitions.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,8 +106,10 @@ def update_survivors(spark: SparkSession, batch: DataFrame, batch_id: int, state
         cleaning.keep_allowed_types(cleaning.clean_events(batch, allowed_types=cleaning.ALLOWED_TYPES))
     )
     _log_batch(cand, log, batch_id, by_day=True)
-    mine = spark.read.parquet(f"{log}/batch_id={batch_id}")
-    days = [r["event_date"] for r in mine.select("event_date").distinct().collect()]
+    days = [
+        None if d is None else dt.date.fromisoformat(d)
+        for d in atomic.partition_values(spark, f"{log}/batch_id={batch_id}", "event_date")
+    ]
     if days:
         touched = _read_log(spark, log).where(_days_filter(days)).select(*CLEAN_EVENT_COLUMNS)
         _replace_days(cleaning.dedup_events(touched), f"{state}/survivors")
