@@ -32,10 +32,6 @@ class SegmentModel:
     centres: tuple[tuple[int, tuple[float, ...]], ...] = field(default=())
 
 
-def read_models(spark: SparkSession, models_path: str, centroids_path: str) -> tuple[DataFrame, DataFrame]:
-    return spark.read.parquet(models_path), spark.read.parquet(centroids_path)
-
-
 def _finite(c: str):
     return F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
 
