@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,8 +106,9 @@ def shop_user_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 class UserPoints:
     """Everything the model jobs need about the shop users, computed once.
 
-    ``metrics`` and ``points`` are written tables; ``means``, ``stds`` and
-    ``anchor`` are the scaling statistics and anchor day saved with models.
+    ``metrics`` and ``points`` are written tables; ``means`` and ``stds`` are
+    the scaling statistics, and ``anchor`` (computed on first use) the
+    anchor day saved with models.
     """
 
     metrics: DataFrame
@@ -114,7 +116,10 @@ class UserPoints:
     points: DataFrame
     means: tuple
     stds: tuple
-    anchor: dt.date | None
+
+    @cached_property
+    def anchor(self) -> dt.date | None:
+        return self.metrics.agg(F.max("last_purchase_date")).first()[0]
 
 
 def shop_points(spark: SparkSession, data_dir: str) -> UserPoints:
@@ -124,8 +129,7 @@ def shop_points(spark: SparkSession, data_dir: str) -> UserPoints:
     matrix = scaling.feature_matrix(rows, RFM_FEATURES)
     means, stds = scaling.collect_moments(matrix, RFM_FEATURES, ddof=1)
     points = materialize(scaling.standardise_with(matrix, RFM_FEATURES, means, stds), "user_points")
-    anchor = m.agg(F.max("last_purchase_date")).first()[0]
-    return UserPoints(m, rows, points, means, stds, anchor)
+    return UserPoints(m, rows, points, means, stds)
 
 
 def run_user_metrics_job(spark: SparkSession, events_path: str, table: str) -> DataFrame:
