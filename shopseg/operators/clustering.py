@@ -171,6 +171,9 @@ def lloyd(
     index = {key: i for i, key in enumerate(keys)}
     state = {key: {"prev": None, "cur": list(starts[key]), "moves": 0} for key in keys}
     done: dict[object, KMeansModel] = {}
+    for key in keys:
+        if not starts[key]:  # no points to start from: nothing to fit
+            done[key] = KMeansModel(key=key, k=0, centres=[], sizes={}, inertia=0.0, moves=0, converged=True)
     while len(done) < len(keys):
         running = [key for key in keys if key not in done]
         sets = centre_sets_json([(index[key], state[key]["cur"], state[key]["prev"] or []) for key in running])

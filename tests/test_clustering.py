@@ -116,3 +116,10 @@ def test_exact_medians_match_brute_force(spark, accuracy):
     got = {r["cluster"]: r["recency_median"] for r in evaluation.exact_medians(df, ["recency"], ["cluster"], accuracy).collect()}
     for g, vals in groups.items():
         assert got[g] == pytest.approx(float(np.median(vals)), abs=1e-12)
+
+
+def test_no_points_gives_an_empty_model(spark):
+    df = spark.createDataFrame([], "user_id long, recency double, frequency double, monetary double")
+    pts = clustering.collapse_points(df, FEATS)
+    best = clustering.best_of(clustering.fit_many(pts, FEATS, [3], n_starts=2), 3)
+    assert best.k == 0 and best.centres == [] and best.inertia == 0.0
