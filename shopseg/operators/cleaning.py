@@ -238,10 +238,9 @@ def quarantine_events(
 
     No step ranks all rows of a dedup group in one task: identical rows are
     first collapsed with a count (combined on the map side), survivors come
-    from the map-side-limited dedup, each row variant is joined to its
-    group's survivor (adaptive execution splits a skewed key), only the few
-    variants equal to the survivor are ranked, and duplicate rows are
-    regenerated from their counts in chunks spread over tasks.
+    from the map-side-limited dedup, each row variant is joined once to its
+    group's survivor (adaptive execution splits a skewed key), and duplicate
+    rows are regenerated from their counts in chunks spread over tasks.
     """
     raw = events.select(*QUARANTINE_COLUMNS)
     type_filled = filled(F.col("event_type"), fills.get("event_type")) if "event_type" in fills else F.col("event_type")
@@ -256,44 +255,51 @@ def quarantine_events(
     raw_cols = [f"raw_{c}" for c in QUARANTINE_COLUMNS]
     cleaned = cand.select(*cleaned_columns(fills), *[F.col(c).alias(f"raw_{c}") for c in QUARANTINE_COLUMNS])
     variants = cleaned.groupBy(*CLEAN_EVENT_COLUMNS, *raw_cols).agg(F.count(F.lit(1)).alias("copies"))
-    survivors = dedup_events(cleaned.select(*CLEAN_EVENT_COLUMNS)).select(
-        *[F.col(c).alias(f"s_{c}") for c in CLEAN_EVENT_COLUMNS]
+    # The survivor is one raw variant: the dedup order, then the raw values
+    # as final tie-breakers (which never changes the cleaned survivor).
+    order = survivor_order() + [F.col(c).asc_nulls_last() for c in raw_cols]
+    top = Window.partitionBy(*DEDUP_KEYS).orderBy(*order)
+    survivors = (
+        cleaned.withColumn("_rank", F.row_number().over(top))
+        .where(F.col("_rank") == 1)
+        .select(*[F.col(c).alias(f"s_{c}") for c in CLEAN_EVENT_COLUMNS + raw_cols])
     )
     # Null-safe keys: a missing event day forms its own group.
     on = [variants[k].eqNullSafe(survivors[f"s_{k}"]) for k in DEDUP_KEYS]
     joined = variants.join(survivors, on, "left")
-    same = F.lit(True)
-    for c in CLEAN_EVENT_COLUMNS:
+    chosen = F.lit(True)
+    for c in CLEAN_EVENT_COLUMNS + raw_cols:
         if c not in DEDUP_KEYS:
-            same = same & F.col(c).eqNullSafe(F.col(f"s_{c}"))
-    joined = joined.withColumn("is_survivor_row", same)
-    # Among the (few) variants equal to the survivor, one stands for it.
-    pick = Window.partitionBy(*DEDUP_KEYS).orderBy(*[F.col(c).asc_nulls_last() for c in raw_cols])
-    chosen = joined.where("is_survivor_row").withColumn("chosen", F.row_number().over(pick) == 1)
-    others = joined.where(~F.col("is_survivor_row")).withColumn("chosen", F.lit(False))
-    marked = chosen.unionByName(others)
-    duplicates = marked.select(
-        *raw_cols,
-        (F.col("copies") - F.when(F.col("chosen"), 1).otherwise(0)).alias("n"),
-        F.lit("duplicate").alias("reason"),
-    )
-    out_of_range = marked.where(F.col("chosen") & ~F.col("price").between(low, high)).select(
-        *raw_cols, F.lit(1).cast("long").alias("n"), F.lit("price_out_of_range").alias("reason")
+            chosen = chosen & F.col(c).eqNullSafe(F.col(f"s_{c}"))
+    outputs = F.array(
+        F.struct(
+            F.lit("duplicate").alias("reason"),
+            (F.col("copies") - F.when(chosen, 1).otherwise(0)).alias("n"),
+        ),
+        F.struct(
+            F.lit("price_out_of_range").alias("reason"),
+            F.when(chosen & ~F.col("price").between(low, high), 1).otherwise(0).cast("long").alias("n"),
+        ),
     )
-    counted = duplicates.unionByName(out_of_range).where(F.col("n") > 0)
-    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("n"))).alias("_copy")
-    raw_values = [F.col(f"raw_{c}").alias(c) for c in QUARANTINE_COLUMNS]
-    # Ordinary counts are expanded where they are; only rows repeated more
-    # than a chunk are cut into chunks and spread over tasks first.
-    small = counted.where(F.col("n") <= EXPAND_CHUNK).select(*raw_values, "reason", copies).drop("_copy")
+    counted = joined.select(*raw_cols, F.inline(outputs)).where(F.col("n") > 0)
+    # Duplicates are regenerated from their counts.  Counts are cut into
+    # chunks and the (still collapsed) rows spread over tasks first, so a row
+    # repeated a huge number of times is not expanded by a single task.
     chunk = F.lit(EXPAND_CHUNK)
-    big = (
-        counted.where(F.col("n") > EXPAND_CHUNK)
-        .select(*raw_cols, "reason", "n", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / chunk).cast("long"))).alias("part"))
+    late = (
+        counted.select(
+            *raw_cols,
+            "reason",
+            "n",
+            F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / chunk).cast("long"))).alias("part"),
+        )
         .select(*raw_cols, "reason", "part", F.least(chunk, F.col("n") - F.col("part") * chunk).alias("n"))
         .repartition(*raw_cols[:2], "part")
-        .select(*raw_values, "reason", copies)
+        .select(
+            *[F.col(f"raw_{c}").alias(c) for c in QUARANTINE_COLUMNS],
+            "reason",
+            F.explode(F.sequence(F.lit(1).cast("long"), F.col("n"))).alias("_copy"),
+        )
         .drop("_copy")
     )
-    late = small.unionByName(big)
     return early.unionByName(late)
