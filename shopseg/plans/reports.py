@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopseg.operators import clustering, evaluation
@@ -82,14 +82,16 @@ def segment_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
     clusters = spark.createDataFrame(
         [(m.model_id, m.k, cid) for m in models for cid, _ in m.centres], "model_id long, k int, cluster int"
     )
-    total = pts.agg(F.count(F.lit(1))).scalar()
     users = F.coalesce("users", F.lit(0)).cast("long")
-    return clusters.join(counts, ["model_id", "cluster"], "left").select(
+    sized = clusters.join(counts, ["model_id", "cluster"], "left").select(
+        "model_id", "k", "cluster", users.alias("users"), pts.agg(F.count(F.lit(1))).scalar().alias("total")
+    )
+    return sized.select(
         "model_id",
         "k",
         "cluster",
-        users.alias("users"),
-        F.when(total > 0, users / total).otherwise(F.lit(0.0)).alias("share"),
+        "users",
+        F.when(F.col("total") > 0, F.col("users") / F.col("total")).otherwise(F.lit(0.0)).alias("share"),
     )
 
 
@@ -176,14 +178,19 @@ def new_client_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = ids.join(train, "cluster", "left").join(new, "cluster", "left").select(
         "cluster", t.alias("training_users"), n.alias("new_clients")
     )
-    t_all = joined.agg(F.sum("training_users")).scalar()
-    n_all = joined.agg(F.sum("new_clients")).scalar()
-    return joined.select(
+    # Five rows: the totals are a window over the whole (tiny) table.
+    everything = Window.partitionBy()
+    with_totals = joined.select(
+        "*",
+        F.sum("training_users").over(everything).alias("t_all"),
+        F.sum("new_clients").over(everything).alias("n_all"),
+    )
+    return with_totals.select(
         "cluster",
         "training_users",
-        F.when(t_all > 0, F.col("training_users") / t_all).otherwise(F.lit(0.0)).alias("training_share"),
+        F.when(F.col("t_all") > 0, F.col("training_users") / F.col("t_all")).otherwise(F.lit(0.0)).alias("training_share"),
         "new_clients",
-        F.when(n_all > 0, F.col("new_clients") / n_all).otherwise(F.lit(0.0)).alias("new_share"),
+        F.when(F.col("n_all") > 0, F.col("new_clients") / F.col("n_all")).otherwise(F.lit(0.0)).alias("new_share"),
     )
 
 
