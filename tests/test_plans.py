@@ -30,3 +30,21 @@ def test_scoring_is_a_projection_of_the_users(spark, sf001):
     rows = features.rfm_from_events(read_events(spark, os.path.join(sf001, "shop_events.parquet")))
     text = plan_text(scoring.classify(rows, model, "model"))
     assert "Join" not in text and "PythonUDF" not in text
+
+
+def test_quarantine_joins_each_row_to_its_survivor_once(spark, sf001):
+    from shopseg.operators import cleaning
+
+    events = read_events(spark, os.path.join(sf001, "shop_events.parquet"))
+    text = plan_text(cleaning.quarantine_events(events))
+    joins = [line for line in text.split("\n") if "Join " in line and "Exchange" not in line]
+    assert len(joins) == 1, joins
+    assert "PythonUDF" not in text
+
+
+def test_zscore_statistics_do_not_rerun_the_event_pipeline(spark, sf001):
+    from shopseg.plans import etl
+
+    text = plan_text(etl.rfm_zscores_sample(spark, sf001))
+    # The user table is written once; no statistic scans the raw events again.
+    assert "shop_events.parquet" not in text
