@@ -284,7 +284,9 @@ def scoring_stream(
             _replace_days(_day_partials(survivors), f"{state}/partials")
         _raw_partials(batch).write.mode("overwrite").parquet(f"{state}/raw_partials/batch_id={batch_id}")
         touched = spark.read.parquet(f"{state}/raw_partials/batch_id={batch_id}").select("user_id")
-        if not days or touched.limit(1).count() == 0:
+        # Raw rows of any type change spend and diversity, so a batch without
+        # a single allowed event still updates its users.
+        if touched.limit(1).count() == 0 or not atomic.partition_values(spark, f"{state}/partials", "event_date"):
             return
         raw_parts = _read_log(spark, f"{state}/raw_partials").join(touched, "user_id", "left_semi")
         clean_parts = spark.read.parquet(f"{state}/partials").join(touched, "user_id", "left_semi")

@@ -51,3 +51,28 @@ def test_clean_stream_equals_batch_filter(spark, odd, scratch):
     got = pipelines.clean_events_stream(spark, landing, state, ckpt)
     _same(got, cleaning.filter_events(events))
     assert atomic.latest_version(spark, os.path.join(scratch, "nothing")) is None
+
+
+def test_scoring_stream_counts_raw_rows_of_any_type(spark, sf001, scratch):
+    import datetime as dt
+
+    from shopseg.plans import features as feats
+    from shopseg.plans import scoring
+    from shopseg.schemas import EVENT_SCHEMA
+
+    model = scoring.scoring_model(spark, sf001)
+    # Made-up events: a purchase, then a later file holding only a type the
+    # counts ignore, whose brand must still reach the client's diversity.
+    day = dt.datetime(2027, 1, 2, 10, 0)
+    first = [(day, "purchase", "p1", 1, "a.b", "x", 5.0, 7, "s", day)]
+    later = [(day, "remove_from_cart", "p2", 1, "a.c", "y", 5.0, 7, "s", day + dt.timedelta(hours=1))]
+    landing, table, counts, state, ckpt = (os.path.join(scratch, n) for n in ("landing", "t", "c", "state", "ckpt"))
+    spark.createDataFrame(first, EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    spark.createDataFrame(later, EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    pipelines.scoring_stream(
+        spark, landing, model, table, counts, state, ckpt,
+        classify=lambda rows, m: scoring.classify(rows, m, "model"),
+    )
+    stored = atomic.read_current(spark, os.path.join(state, "features")).first()
+    expected = feats.new_client_rfm(spark.createDataFrame(first + later, EVENT_SCHEMA)).first()
+    assert (stored["unique_brands"], stored["unique_categories"]) == (expected["unique_brands"], expected["unique_categories"]) == (2, 2)
