@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopseg.llm.encoding import UNCERTAIN, PieceEncoder
+from shopseg.llm.encoding import UNCERTAIN, PieceEncoder, shared_encoder
 
 #: Characters in a leaf, about.
 LEAF = 512
@@ -116,7 +116,7 @@ def recount(docs: DataFrame, key: str, text: str, edits: Column, tokenizer: str)
     """
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         for batch in batches:
             rows = []
             for own, changes in zip(batch["text"], batch["edits"]):

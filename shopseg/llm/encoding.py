@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -49,3 +50,9 @@ class PieceEncoder:
             return self.learn(text)
         known, learn = self.known.get, self.learn
         return b"".join([known(piece) or learn(piece) for piece in PIECE.findall(text)])
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer: str) -> PieceEncoder:
+    """The process's own encoder: later tasks profit from the pieces that earlier ones met."""
+    return PieceEncoder(tokenizer)

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopseg.llm.encoding import PieceEncoder
+from shopseg.llm.encoding import shared_encoder
 from shopseg.llm.key_index import KeyIndex, digests
 from shopseg.sources.tables import materialize
 
@@ -37,7 +37,7 @@ def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def _write_shard(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int, folder: str) -> Iterator[pa.RecordBatch]:
-    encoder, keys, lengths = PieceEncoder(tokenizer), [], []
+    encoder, keys, lengths = shared_encoder(tokenizer), [], []
     end = np.array([end_id], encoder.dtype).tobytes()
     files, root = _open_folder(folder)
     files.create_dir(root)
