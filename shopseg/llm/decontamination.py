@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopseg.llm.joins import counted
 from shopseg.sources.tables import materialize
 
 WINDOW = 8
@@ -80,7 +81,7 @@ def find_benchmark_items(docs: DataFrame, key: str, text: str, items: DataFrame,
     )
     covered = materialize(covered.select("content", "question", "shift", "covered"), "covered-questions")
 
-    hit = covered.select(F.col("content").alias("__content")).distinct()
+    hit = counted(covered.select(F.col("content").alias("__content")).distinct())
     suspects = docs.select(F.col(key), F.col(text).alias("__text")).join(hit, F.md5("__text") == F.col("__content"))
     suspects = suspects.select(key, F.col("__content").alias("content"), raw_words("__text").alias("doc_values"), template_words("__text").alias("doc_template"))
     compared = suspects.distinct().join(covered, "content").join(questions, "question")
@@ -105,4 +106,4 @@ def drop_contaminated(docs: DataFrame, key: str, text: str, items: DataFrame, it
     """The rows of ``docs`` that contain none of the questions."""
     found = find_benchmark_items(docs, key, text, items, item, item_text).select("content").distinct()
     found = materialize(found, "contaminated")
-    return docs.join(found, F.md5(docs[text]) == found["content"], "left_anti")
+    return docs.join(counted(found), F.md5(docs[text]) == found["content"], "left_anti")

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from shopseg.llm.cells import compare_cells, in_cells, roots
 from shopseg.llm.components import components
+from shopseg.llm.joins import counted
 from shopseg.sources.tables import materialize
 
 SHINGLE = 5
@@ -219,7 +220,7 @@ def link_near_duplicates(docs: DataFrame, key: str, text: str) -> DataFrame:
     sizes = members.groupBy("component").agg(F.count("*").alias("n"))
     members = members.join(sizes, "component").join(texts.select(F.col("id").alias("node"), "digest", "copies", "key"), "node")
     members = materialize(members.select(F.col("node").alias("id"), F.col("component").alias("grp"), "n", "digest", "copies", "key"), "candidates")
-    wanted = members.select(F.col("key").alias("__wanted")).distinct()
+    wanted = counted(members.select(F.col("key").alias("__wanted")).distinct())
     sets = docs.join(wanted, F.col(key).eqNullSafe(F.col("__wanted")), "left_semi").select(text).mapInArrow(_shingle_sets, "digest binary, shingles array<int>")
     sets = sets.join(members.select("digest"), "digest", "left_semi").groupBy("digest").agg(F.first("shingles").alias("shingles"))
     compared = members.drop("key").join(sets, "digest").drop("digest")
@@ -255,7 +256,7 @@ def drop_near_duplicates(docs: DataFrame, key: str, text: str) -> DataFrame:
     def same(listed: DataFrame) -> Column:
         return docs[key].eqNullSafe(listed["k"]) & (F.md5(docs[text]) == listed["content"])
 
-    dropped, repeated = judged.where("not stays"), judged.where("stays and n > 1")
+    dropped, repeated = counted(judged.where("not stays")), counted(judged.where("stays and n > 1"))
     kept = docs.join(dropped, same(dropped), "left_anti")
     if repeated.isEmpty():
         return kept

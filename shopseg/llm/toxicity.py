@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -34,48 +34,52 @@ PASSES, RATE, DECAY = 60, 0.5, 1e-5
 TOGETHER = 500
 
 
-def features(word: str) -> list[str]:
-    """The word in lower case without punctuation around it, and its beginnings and ends."""
+@lru_cache(maxsize=200_000)
+def features(word: str) -> tuple[int, ...]:
+    """Hashes of the word in lower case without punctuation around it, and of its beginnings and ends."""
     plain = EDGE.sub("", word[:200].lower())
     if not plain or plain.isdigit():
-        return []
+        return ()
     parts = [f"^{plain[:n]}" for n in BEGINNINGS if len(plain) > n] + [f"{plain[-n:]}$" for n in ENDS if len(plain) > n]
-    return [plain, *parts]
+    return tuple(map(xxhash.xxh32_intdigest, [plain, *parts]))
 
 
-def mark_words(texts: list[str], toxic: list[bool]) -> set[str]:
+def mark_words(texts: list[str], toxic: list[bool]) -> set[int]:
     """Features that tell toxic texts from others.
 
     A feature found almost only in toxic texts is a mark if that is no
     chance, given how many features were looked at.  Toxic texts without
     such a mark are then explained by as few more features as possible.
     """
-    having = [{f for word in set(text.split()) for f in features(word)} for text in texts]
-    elsewhere = Counter(f for fs, t in zip(having, toxic) if not t for f in fs)
-    explains: dict[str, set[int]] = defaultdict(set)
-    for i, (fs, t) in enumerate(zip(having, toxic)):
-        if t:
-            for f in fs:
-                explains[f].add(i)
-    useful = {f: docs for f, docs in explains.items() if len(docs) >= LEAST_EXPLAINED and len(docs) >= LEAST_SHARE * (len(docs) + elsewhere[f])}
+    having = [np.unique(np.array([f for word in set(text.split()) for f in features(word)], np.uint32)) for text in texts]
+    inside, outside = (
+        dict(zip(*(x.tolist() for x in np.unique(np.concatenate([np.zeros(0, np.uint32), *(h for h, t in zip(having, toxic) if t == kind)]), return_counts=True))))
+        for kind in (True, False)
+    )
     share = sum(toxic) / max(len(texts), 1)
-    chance = math.log(len(explains) + 1) + 3
+    chance = math.log(len(inside) + 1) + 3
 
-    def surprise(inside: int, outside: int) -> float:
-        n = inside + outside
-        return inside * math.log(inside / (n * share)) + (outside * math.log(outside / (n * (1 - share))) if outside else 0.0)
+    def surprise(f: int) -> float:
+        a, b = inside[f], outside.get(f, 0)
+        return a * math.log(a / ((a + b) * share)) + (b * math.log(b / ((a + b) * (1 - share))) if b else 0.0)
 
-    marks = {f for f, docs in useful.items() if surprise(len(docs), elsewhere[f]) > chance}
-    explained = set().union(*(useful[f] for f in marks))
-    while useful := {f: left for f, docs in useful.items() if len(left := docs - explained) >= LEAST_EXPLAINED}:
-        best = max(useful, key=lambda f: (len(useful[f]), len(explains[f]), f))
+    explains = {f: set() for f, n in inside.items() if n >= LEAST_EXPLAINED and n >= LEAST_SHARE * (n + outside.get(f, 0))}
+    for i, (found, t) in enumerate(zip(having, toxic)):
+        for f in found.tolist() if t else ():
+            if f in explains:
+                explains[f].add(i)
+    marks = {f for f in explains if surprise(f) > chance}
+    explained = set().union(*(explains[f] for f in marks))
+    left = explains
+    while left := {f: rest for f, docs in left.items() if len(rest := docs - explained) >= LEAST_EXPLAINED}:
+        best = max(left, key=lambda f: (len(left[f]), len(explains[f]), f))
         marks.add(best)
-        explained = useful[best]
+        explained = left[best]
     return marks
 
 
 def _places(word: str) -> list[int]:
-    return [xxhash.xxh32_intdigest(f) % (PLACES - 1) + 1 for f in features(word)]
+    return [f % (PLACES - 1) + 1 for f in features(word)]
 
 
 @dataclass
@@ -99,29 +103,29 @@ def train(texts: list[str], toxic: list[bool]) -> Tagger:
         weights[0] = -30.0
         return Tagger(weights, start, moves)
     codes: dict[str, int] = {}
-    split = [text.split() for text in texts]
-    words = np.array([codes.setdefault(w, len(codes)) for ws in split for w in ws])
-    lengths = np.array([len(ws) for ws in split])
-    first = np.zeros(len(words), bool)
-    first[(np.cumsum(lengths) - lengths)[lengths > 0]] = True
+    parts = []
+    for at in range(0, len(texts), TOGETHER):
+        words = [[codes.setdefault(w, len(codes)) for w in text.split()] for text in texts[at : at + TOGETHER]]
+        lengths = np.array([len(ws) for ws in words])
+        first = np.zeros(lengths.sum(), bool)
+        first[(np.cumsum(lengths) - lengths)[lengths > 0]] = True
+        parts.append((np.array([w for ws in words for w in ws], np.int64), first, np.repeat(np.array(toxic[at : at + TOGETHER]), lengths)))
     marked = np.array([not marks.isdisjoint(features(w)) for w in codes])
-    labels = (marked[words] & np.repeat(np.array(toxic), lengths)).astype(int)
-
     lists = [[0, *_places(w)] for w in codes]
     owner, place = np.repeat(np.arange(len(lists)), [len(p) for p in lists]), np.concatenate(lists)
-    seen_start = np.bincount(labels[first], minlength=2)
-    inner = np.flatnonzero(~first)
-    seen_moves = np.bincount(labels[inner - 1] * 2 + labels[inner], minlength=4).reshape(2, 2)
     squares = [np.full(PLACES, 1e-8), np.full(2, 1e-8), np.full((2, 2), 1e-8)]
+    n_words = sum(len(words) for words, _, _ in parts)
     for _ in range(PASSES):
         scores = np.bincount(owner, weights[place], len(lists))
-        chance, moved = marginals(scores[words], first, start, moves)
-        of_word = np.bincount(words, labels - chance, len(lists))
-        steps = [
-            np.bincount(place, of_word[owner], PLACES) - DECAY * len(words) * weights / PLACES,
-            seen_start - np.array([(1 - chance[first]).sum(), chance[first].sum()]),
-            seen_moves - moved.sum(0),
-        ]
+        of_word, of_start, of_moves = np.zeros(len(lists)), np.zeros(2), np.zeros((2, 2))
+        for words, first, from_toxic in parts:  # observed less expected, of all texts
+            labels = (marked[words] & from_toxic).astype(int)
+            inner = np.flatnonzero(~first)
+            chance, moved = marginals(scores[words], first, start, moves)
+            of_word += np.bincount(words, labels - chance, len(lists))
+            of_start += np.bincount(labels[first], minlength=2) - [(1 - chance[first]).sum(), chance[first].sum()]
+            of_moves += np.bincount(labels[inner - 1] * 2 + labels[inner], minlength=4).reshape(2, 2) - moved.sum(0)
+        steps = [np.bincount(place, of_word[owner], PLACES) - DECAY * n_words * weights / PLACES, of_start, of_moves]
         for value, step, square in zip((weights, start, moves), steps, squares):
             square += step**2
             value += RATE * step / np.sqrt(square)
