@@ -35,7 +35,8 @@ from shopseg.sources.tables import materialize
 
 Centres = list[tuple[int, tuple[float, ...]]]
 
-MAX_MOVES = 300
+#: Passes without a lower inertia after which a fit that still moves points is given up as an error.
+MOST_STALLED = 20
 
 
 @dataclass
@@ -151,7 +152,7 @@ def lloyd(
     points: DataFrame,
     features: Sequence[str],
     starts: dict[object, Centres],
-    max_moves: int = MAX_MOVES,
+    max_moves: int | None = None,
     relocate_empty: bool = True,
 ) -> dict[object, KMeansModel]:
     """Run Lloyd iterations for many models at once until each is a fixed point.
@@ -160,7 +161,8 @@ def lloyd(
     model (and, to detect change, under the previous centres), and
     aggregates weights, coordinate sums, squared distances and the weight of
     moved points per (model, cluster).  A model stops when a pass moves no
-    point, or after ``max_moves`` centre moves.  With ``relocate_empty``,
+    point, or after ``max_moves`` centre moves if that is given.  A model
+    whose inertia stops falling before its points rest raises an error.  With ``relocate_empty``,
     a cluster left without points at convergence is restarted at the point
     farthest from its centre, so a model keeps k non-empty clusters whenever
     there are at least k distinct points.
@@ -169,7 +171,7 @@ def lloyd(
     dims = len(features)
     keys = list(starts)
     index = {key: i for i, key in enumerate(keys)}
-    state = {key: {"prev": None, "cur": list(starts[key]), "moves": 0} for key in keys}
+    state = {key: {"prev": None, "cur": list(starts[key]), "moves": 0, "least": float("inf"), "stalled": 0} for key in keys}
     done: dict[object, KMeansModel] = {}
     for key in keys:
         if not starts[key]:  # no points to start from: nothing to fit
@@ -204,7 +206,12 @@ def lloyd(
             stats = per_model[key]
             moved = sum(s["moved"] for s in stats.values())
             stable = st["prev"] is not None and moved == 0
-            if stable or st["moves"] >= max_moves:
+            inertia = sum(s["sse"] for s in stats.values())
+            st["stalled"] = 0 if inertia < st["least"] else st["stalled"] + 1
+            st["least"] = min(inertia, st["least"])
+            if st["stalled"] > MOST_STALLED and not stable:
+                raise RuntimeError(f"k-means {key}: points still move, but inertia no longer falls")
+            if stable or max_moves is not None and st["moves"] >= max_moves:
                 empty = [cid for cid, _ in st["cur"] if cid not in stats]
                 if stable and relocate_empty and empty:
                     far = _farthest_point(points, features, st["cur"])
@@ -262,7 +269,7 @@ def fit_many(
     ks: Sequence[int],
     n_starts: int = 10,
     seed: int = 42,
-    max_moves: int = MAX_MOVES,
+    max_moves: int | None = None,
 ) -> dict[tuple[int, int], KMeansModel]:
     """Fit every (k, start) pair: k-means++ starts, then Lloyd to a fixed point.
 

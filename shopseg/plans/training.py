@@ -23,6 +23,8 @@ from shopseg.schemas import NINE_FEATURES, RFM_FEATURES
 from shopseg.sources.models import model_tables, save_model
 from shopseg.sources.tables import materialize, run_dir
 
+#: Centre moves after which a refit from a saved model ends.
+WARM_START_MOVES = 300
 log = logging.getLogger(__name__)
 
 SWEEP_KS = tuple(range(2, 11))
@@ -135,7 +137,7 @@ def report_export_checks(spark: SparkSession, data_dir: str) -> dict[str, int]:
     """Count the export rows failing each check and log them before training."""
     counts = {r["check"]: r["failing_rows"] for r in etl.metrics_export_validation(spark, data_dir).collect()}
     for check, rows in counts.items():
-        log.info("metrics export check %s: %d failing rows", check, rows)
+        log.log(logging.WARNING if rows else logging.INFO, "metrics export check %s: %d failing rows", check, rows)
     return counts
 
 
@@ -301,7 +303,7 @@ def warm_start_kmeans_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lloyd iterations from the saved k = 5 centres on the current users."""
     model = scoring.scoring_model(spark, data_dir)
     pts = clustering.collapse_points(etl.shop_points(spark, data_dir).points, RFM_FEATURES)
-    done = clustering.lloyd(pts, RFM_FEATURES, {"k5": list(model.centres)}, relocate_empty=False)["k5"]
+    done = clustering.lloyd(pts, RFM_FEATURES, {"k5": list(model.centres)}, WARM_START_MOVES, relocate_empty=False)["k5"]
     pts.unpersist()
     return spark.createDataFrame(
         [(cid, *c, int(round(done.sizes.get(cid, 0.0))), done.moves) for cid, c in done.centres],
@@ -321,7 +323,7 @@ def segment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     model = scoring.scoring_model(spark, data_dir)
     up = etl.shop_points(spark, data_dir)
     pts = clustering.collapse_points(up.points, RFM_FEATURES)
-    refit = clustering.lloyd(pts, RFM_FEATURES, {"k5": list(model.centres)}, relocate_empty=False)["k5"]
+    refit = clustering.lloyd(pts, RFM_FEATURES, {"k5": list(model.centres)}, WARM_START_MOVES, relocate_empty=False)["k5"]
     pts.unpersist()
     labelled = clustering.with_labels(
         up.points, RFM_FEATURES, {"saved": list(model.centres), "refit": list(refit.centres)}

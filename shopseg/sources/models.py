@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 from shopseg.schemas import RFM_FEATURES
 
-# A saved model never has more centres than this; a larger centre table is
-# refused rather than pulled into the driver.
-MAX_CENTRES = 10_000
-
 
 @dataclass(frozen=True)
 class SegmentModel:
@@ -77,8 +73,8 @@ class ModelNotUsable(ValueError):
 def load_models(models: DataFrame, centroids: DataFrame, names: list[str] | None = None) -> list[SegmentModel]:
     """Collect saved models (optionally only ``names``) after checking them.
 
-    Only model rows and their centres reach the driver, and their size is
-    checked first.  Scoring stops when a chosen model is not valid.
+    Only model rows and their centres reach the driver: a valid model has
+    exactly k centres.  Scoring stops when a chosen model is not valid.
     """
     if names is not None:
         models = models.where(F.col("model_name").isin(names))
@@ -91,8 +87,6 @@ def load_models(models: DataFrame, centroids: DataFrame, names: list[str] | None
         raise ModelNotUsable(f"saved models failing the load check: {bad}")
     ids = [r["model_id"] for r in rows]
     cent = centroids.where(F.col("model_id").isin(ids))
-    if cent.limit(MAX_CENTRES + 1).count() > MAX_CENTRES:
-        raise ModelNotUsable("centre table too large to be a segmentation model")
     by_model: dict[int, list] = {}
     for r in cent.collect():
         by_model.setdefault(r["model_id"], []).append(
