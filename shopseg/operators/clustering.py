@@ -258,6 +258,24 @@ def renumber(model: KMeansModel) -> KMeansModel:
     )
 
 
+def settle(points: DataFrame, features: Sequence[str], fitted: dict[object, KMeansModel]) -> dict[object, KMeansModel]:
+    """Renumber fitted models and keep them fixed points.
+
+    A point as near to one centre as to another belongs to the lower id, so
+    new numbers may move it.  Fitting goes on from the renumbered centres
+    until they are in order; it ends, as every move lowers the inertia.
+    """
+    settled, todo = {}, fitted
+    while todo:
+        ordered = {key: renumber(m) for key, m in todo.items()}
+        settled |= ordered
+        again = {key: m.centres for key, m in ordered.items() if m.centres != todo[key].centres}
+        todo = lloyd(points, features, again)
+        for key, m in todo.items():
+            m.moves += ordered[key].moves
+    return settled
+
+
 def start_seed(seed: int, k: int, start: int) -> int:
     """The seed of one start of one k, derived from the job's seed."""
     return (seed * 1_000_003 + k * 1_009 + start) % (1 << 31)
@@ -269,16 +287,15 @@ def fit_many(
     ks: Sequence[int],
     n_starts: int = 10,
     seed: int = 42,
-    max_moves: int | None = None,
 ) -> dict[tuple[int, int], KMeansModel]:
-    """Fit every (k, start) pair: k-means++ starts, then Lloyd to a fixed point.
+    """Fit every (k, start) pair: k-means++ starts, then Lloyd to a fixed point with clusters in order.
 
     ``points`` must be collapsed (see :func:`collapse_points`).  Keys of the
     result are ``(k, start)`` with start counted from 1.
     """
     specs = [((k, s), k, start_seed(seed, k, s)) for k in ks for s in range(1, n_starts + 1)]
     init = kmeans_pp_init(points, features, specs)
-    fitted = lloyd(points, features, init, max_moves=max_moves)
+    fitted = settle(points, features, lloyd(points, features, init))
     out = {}
     for (k, s), m in fitted.items():
         m.start = s

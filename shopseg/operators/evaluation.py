@@ -18,7 +18,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopseg.operators.clustering import Centres, assign
@@ -41,35 +41,39 @@ def exact_medians(
 ) -> DataFrame:
     """Exact medians per group without holding a group's values in one task.
 
-    Pass one brackets the middle rank: ``percentile_approx`` at
-    0.5 -/+ 3/accuracy, whose rank error is at most n/accuracy, so the true
-    middle value(s) lie inside the bracket.  Pass two counts the values below
-    the bracket and collects only the values inside it (about 6n/accuracy
-    per group), sorts them and picks the middle one, or the average of the
-    two middle ones for an even count.  The per-group brackets are one row
-    per group, a bounded broadcast.
+    ``percentile_approx`` at 0.5 -/+ 3/accuracy brackets the middle rank: its
+    rank error is at most n/accuracy.  Equal values inside the bracket, and
+    all values below it, are then counted before they are shuffled, and
+    running counts find the middle value, or the two whose average it is.  A
+    value that most of a group shares is one row.  The brackets are one row
+    per group and feature, a bounded broadcast.  A middle rank outside its
+    bracket raises an error.
     """
     q = 3.0 / accuracy
-    brackets = df.groupBy(*group).agg(
-        *[F.percentile_approx(f, [0.5 - q, 0.5 + q], accuracy).alias(f"b_{f}") for f in features]
+    keys = [*group, "feature"]
+    values = df.select(
+        *group, F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features]))
+    ).where(F.col("value").isNotNull())
+    brackets = values.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("value", [0.5 - q, 0.5 + q], accuracy).alias("bracket")
     )
-    joined = df.join(F.broadcast(brackets), list(group))
-    aggs = []
-    for f in features:
-        lo, hi = F.col(f"b_{f}")[0], F.col(f"b_{f}")[1]
-        aggs += [
-            F.count(f).alias(f"n_{f}"),
-            F.count_if(F.col(f) < lo).alias(f"below_{f}"),
-            F.sort_array(F.collect_list(F.when(F.col(f).between(lo, hi), F.col(f)))).alias(f"mid_{f}"),
-        ]
-    parts = joined.groupBy(*group).agg(*aggs)
-    out = []
-    for f in features:
-        n, below, mid = F.col(f"n_{f}"), F.col(f"below_{f}"), F.col(f"mid_{f}")
-        lower = F.try_element_at(mid, (F.floor((n - 1) / 2) - below + 1).cast("int"))
-        upper = F.try_element_at(mid, (F.floor(n / 2) - below + 1).cast("int"))
-        out.append(F.when(n > 0, (lower + upper) / 2).alias(f"{f}_median"))
-    return parts.select(*group, *out)
+    # Values below the bracket become null, which sorts first.
+    inside = F.when(F.col("value") >= F.col("bracket")[0], F.col("value")).alias("value")
+    counts = (
+        values.join(F.broadcast(brackets), keys)
+        .where(F.col("value") <= F.col("bracket")[1])
+        .groupBy(*keys, "n", inside)
+        .agg(F.count(F.lit(1)).alias("same"))
+    )
+    running = Window.partitionBy(*keys).orderBy(F.col("value").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("upto", F.sum("same").over(running))
+    lower, upper = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
+    middle = ranked.groupBy(*keys).agg(
+        ((F.min(F.when(F.col("upto") >= lower, F.col("value"))) + F.min(F.when(F.col("upto") >= upper, F.col("value")))) / 2).alias("median"),
+        (F.bool_or(F.col("value").isNull() & (F.col("upto") >= lower)) | ~F.bool_or(F.col("upto") >= upper)).alias("missed"),
+    )
+    median = F.when(F.col("missed"), F.raise_error(F.lit("the middle rank lies outside its bracket")).cast("double")).otherwise(F.col("median"))
+    return middle.groupBy(*group).agg(*[F.max(F.when(F.col("feature") == f, median)).alias(f"{f}_median") for f in features])
 
 
 def profile(labelled: DataFrame, features: Sequence[str], group: Sequence[str] = ("cluster",), approx: bool = False, accuracy: int = 10_000) -> DataFrame:
@@ -86,16 +90,16 @@ def profile(labelled: DataFrame, features: Sequence[str], group: Sequence[str] =
         *([F.percentile_approx(f, 0.5, accuracy).cast("double").alias(f"{f}_median") for f in features] if approx else []),
     )
     if not approx:
-        stats = stats.join(exact_medians(labelled, features, group, accuracy), list(group))
+        stats = stats.join(exact_medians(labelled, features, group, accuracy), list(group), "left")
     cols = [c for f in features for c in (f"{f}_mean", f"{f}_median", f"{f}_count")]
     return stats.select(*group, *cols)
 
 
-def feature_means(prof: DataFrame, features: Sequence[str], group: Sequence[str] = ("cluster",)) -> DataFrame:
-    """Unpivot a profile's means to rows (cluster, feature, mean)."""
-    return prof.select(
+def feature_means(labelled: DataFrame, features: Sequence[str], group: Sequence[str] = ("cluster",)) -> DataFrame:
+    """The mean of each feature per cluster, as rows (cluster, feature, mean)."""
+    return labelled.groupBy(*group).agg(*[F.avg(f).alias(f) for f in features]).select(
         *group,
-        F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"{f}_mean").alias("mean")) for f in features])),
+        F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("mean")) for f in features])),
     )
 
 

@@ -111,7 +111,7 @@ def approx_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.feature_means(cluster_profile(spark, data_dir), RFM_FEATURES)
+    return evaluation.feature_means(_k5_labelled(spark, data_dir), RFM_FEATURES)
 
 
 def exact_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:

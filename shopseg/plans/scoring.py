@@ -14,7 +14,7 @@ from shopseg.operators import evaluation, rfm, scaling
 from shopseg.plans import etl, features
 from shopseg.schemas import RFM_FEATURES
 from shopseg.sources import atomic
-from shopseg.sources.models import SegmentModel, load_models, model_validity
+from shopseg.sources.models import SegmentModel, load_models, model_validity, read_saved
 from shopseg.sources.tables import materialize, read_table, run_dir
 from shopseg.sources.upsert import upsert
 
@@ -25,8 +25,11 @@ def saved_models(spark: SparkSession, data_dir: str, names: list[str] | None = N
     return load_models(read_table(spark, data_dir, "segment_models"), read_table(spark, data_dir, "segment_centroids"), names)
 
 
-def scoring_model(spark: SparkSession, data_dir: str, name: str = SCORING_MODEL) -> SegmentModel:
-    return saved_models(spark, data_dir, [name])[0]
+def scoring_model(spark: SparkSession, data_dir: str, name: str = SCORING_MODEL, saved_in: str | None = None) -> SegmentModel:
+    """The newest model called ``name``, from the folder ``saved_in`` that a training job saved to, or the input tables."""
+    if saved_in is None:
+        return saved_models(spark, data_dir, [name])[0]
+    return load_models(*read_saved(spark, saved_in), [name])[0]
 
 
 def segment_model_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,21 +72,27 @@ def write_classified(spark: SparkSession, classified: DataFrame, job: str) -> Da
     return atomic.read_current(spark, table)
 
 
-def new_client_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_client_scoring(
+    spark: SparkSession, data_dir: str, name: str = SCORING_MODEL, saved_in: str | None = None
+) -> DataFrame:
     """The deployed scoring job: batch scaling, spend from the raw events."""
-    model = scoring_model(spark, data_dir)
+    model = scoring_model(spark, data_dir, name, saved_in)
     rows = etl.new_client_rfm(spark, data_dir)
     return write_classified(spark, classify(rows, model, "batch"), "new_client_scoring")
 
 
-def new_client_scoring_model_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = scoring_model(spark, data_dir)
+def new_client_scoring_model_scaling(
+    spark: SparkSession, data_dir: str, name: str = SCORING_MODEL, saved_in: str | None = None
+) -> DataFrame:
+    model = scoring_model(spark, data_dir, name, saved_in)
     rows = etl.new_client_rfm(spark, data_dir)
     return write_classified(spark, classify(rows, model, "model"), "new_client_scoring_model_scaling")
 
 
-def new_client_scoring_filtered_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = scoring_model(spark, data_dir)
+def new_client_scoring_filtered_spend(
+    spark: SparkSession, data_dir: str, name: str = SCORING_MODEL, saved_in: str | None = None
+) -> DataFrame:
+    model = scoring_model(spark, data_dir, name, saved_in)
     metrics = materialize(features.user_metrics_from_events(etl.new_client_events(spark, data_dir)), "new_client_metrics")
     return classify(rfm.rfm_features(metrics), model, "batch")
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shopseg.operators import clustering, evaluation, rfm, scaling
 from shopseg.plans import etl, scoring
 from shopseg.schemas import NINE_FEATURES, RFM_FEATURES
-from shopseg.sources.models import model_tables, save_model
+from shopseg.sources.models import model_tables, new_model_id, read_saved, save_model
 from shopseg.sources.tables import materialize, run_dir
 
 #: Centre moves after which a refit from a saved model ends.
@@ -177,12 +177,13 @@ def train_scoring_model(spark: SparkSession, data_dir: str, out: str, k: int = 5
     fitted = clustering.fit_many(pts, RFM_FEATURES, [k], n_starts=N_STARTS, seed=SEED)
     pts.unpersist()
     best = clustering.best_of(fitted, k)
+    model_id = new_model_id()
     model, cents = model_tables(
-        spark, k, f"rfm_kmeans_k{k}", best.centres, means, stds, anchor_date, dt.datetime.now().replace(microsecond=0)
+        spark, model_id, f"rfm_kmeans_k{k}", best.centres, means, stds, anchor_date, dt.datetime.now()
     )
     save_model(model, cents, out)
-    saved = spark.read.parquet(f"{out}/models")
-    saved_c = spark.read.parquet(f"{out}/centroids")
+    saved, saved_c = read_saved(spark, out)
+    saved = saved.where(F.col("model_id") == model_id)
     sizes = spark.createDataFrame([(cid, int(round(w))) for cid, w in best.sizes.items()], "cluster int, size long")
     return (
         saved_c.join(sizes, "cluster")
@@ -280,7 +281,7 @@ def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     up, fitted = _fit_k5_all_users(spark, data_dir)
     best = clustering.best_of(fitted, 5)
     model, cents = model_tables(
-        spark, 5, "rfm_kmeans_k5", best.centres, up.means, up.stds, up.anchor, dt.datetime.now().replace(microsecond=0)
+        spark, new_model_id(), "rfm_kmeans_k5", best.centres, up.means, up.stds, up.anchor, dt.datetime.now()
     )
     save_model(model, cents, run_dir(spark, "kmeans_fit"))
     return spark.createDataFrame(

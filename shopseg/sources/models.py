@@ -8,6 +8,7 @@ expressions instead of joining against it.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,11 +74,14 @@ class ModelNotUsable(ValueError):
 def load_models(models: DataFrame, centroids: DataFrame, names: list[str] | None = None) -> list[SegmentModel]:
     """Collect saved models (optionally only ``names``) after checking them.
 
+    Of several models with one of ``names``, the one trained last is loaded.
     Only model rows and their centres reach the driver: a valid model has
     exactly k centres.  Scoring stops when a chosen model is not valid.
     """
     if names is not None:
         models = models.where(F.col("model_name").isin(names))
+        newest = models.groupBy("model_name").agg(F.max_by("model_id", F.struct("trained_at", "model_id")).alias("model_id"))
+        models = models.join(newest, ["model_name", "model_id"], "left_semi")
     checked = model_validity(models, centroids).select("model_id", "valid")
     rows = models.join(checked, "model_id").collect()
     if names is not None and not rows:
@@ -148,6 +152,16 @@ def model_tables(
     return model, cents
 
 
+def new_model_id() -> int:
+    """An id that no other saved model has."""
+    return uuid.uuid4().int >> 65
+
+
+def read_saved(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The model and centre tables that :func:`save_model` wrote at ``path``."""
+    return spark.read.parquet(f"{path}/models"), spark.read.parquet(f"{path}/centroids")
+
+
 def save_model(model: DataFrame, centroids: DataFrame, path: str) -> None:
     """Append one model to the model tables at ``path`` (``models``, ``centroids``)."""
     model.write.mode("append").parquet(f"{path}/models")

@@ -123,3 +123,19 @@ def test_no_points_gives_an_empty_model(spark):
     pts = clustering.collapse_points(df, FEATS)
     best = clustering.best_of(clustering.fit_many(pts, FEATS, [3], n_starts=2), 3)
     assert best.k == 0 and best.centres == [] and best.inertia == 0.0
+
+
+def test_tied_points_stay_in_their_cluster_after_renumbering(spark):
+    pts = clustering.collapse_points(points(spark, [(-1, 0, 0), (0, 0, 0), (2, 0, 0)]), FEATS)
+    start = {"m": [(0, (0.0, 0.0, 0.0)), (1, (-1.0, 0.0, 0.0))]}
+    model = clustering.settle(pts, FEATS, clustering.lloyd(pts, FEATS, start))["m"]
+    centres = [c[0] for _, c in model.centres]
+    assert centres == sorted(centres)
+    labels = [min(range(2), key=lambda i: (abs(x - centres[i]), i)) for x in (-1, 0, 2)]
+    assert [labels.count(i) for i in range(2)] == [model.sizes[i] for i in range(2)]
+
+
+def test_median_of_a_cluster_that_mostly_shares_one_value(spark):
+    df = spark.range(20_000).selectExpr("0 cluster", "if(id % 10 = 0, id, 7) * 1.0D recency", "cast(null as double) frequency", "id * 0.5D monetary")
+    row = evaluation.profile(df, FEATS).first()
+    assert row["recency_median"] == 7.0 and row["frequency_median"] is None and row["monetary_median"] == 4999.75

@@ -5,7 +5,8 @@ import os
 import numpy as np
 import pytest
 
-from shopseg.plans import etl, reports, training
+from shopseg.plans import etl, reports, scoring, training
+from shopseg.sources.models import read_saved
 
 FEATS = ["recency", "frequency", "monetary"]
 
@@ -98,3 +99,15 @@ def test_trained_model_reloads_and_labels_alike(spark, sf0001, scratch):
     pts = spark.createDataFrame([(i, *map(float, v)) for i, v in enumerate(z)], "user_id long, recency double, frequency double, monetary double")
     again = [r["cluster"] for r in evaluation.label_points(pts, FEATS, list(model.centres)).orderBy("user_id").collect()]
     assert again == list(((z[:, None, :] - centres[None, :, :]) ** 2).sum(-1).argmin(1))
+
+
+def test_scoring_uses_the_model_trained_last(spark, sf0001, tmp_path):
+    saved_in = str(tmp_path / "models")
+    training.train_scoring_model(spark, sf0001, saved_in)
+    last = {r["cluster"]: tuple(r[f] for f in FEATS) for r in training.train_scoring_model(spark, sf0001, saved_in).collect()}
+    models, _ = read_saved(spark, saved_in)
+    newest = max(models.collect(), key=lambda r: r["trained_at"])
+    model = scoring.scoring_model(spark, sf0001, saved_in=saved_in)
+    assert models.count() == 2 and model.model_id == newest["model_id"] and dict(model.centres) == last
+    scored = scoring.new_client_scoring(spark, sf0001, saved_in=saved_in)
+    assert scored.count() > 0 and {r[0] for r in scored.select("client_class").distinct().collect()} <= set(last)
