@@ -34,16 +34,21 @@ PASSES, RATE, DECAY = 60, 0.5, 1e-5
 TOGETHER = 500
 
 
-@lru_cache(maxsize=200_000)
-def features(word: str) -> tuple[int, ...]:
+def hashes(word: str) -> tuple[int, ...]:
     """Hashes of the word in lower case without punctuation around it, and of its beginnings and ends."""
-    plain = EDGE.sub("", word[:200].lower())
+    plain = word[:200].lower()
+    if not plain.isalnum():
+        plain = EDGE.sub("", plain)
     if not plain or plain.isdigit():
         return ()
     parts = [f"^{plain[:n]}" for n in BEGINNINGS if len(plain) > n] + [f"{plain[-n:]}$" for n in ENDS if len(plain) > n]
     return tuple(map(xxhash.xxh32_intdigest, [plain, *parts]))
 
 
+#: For training, which meets the same words again and again.
+features = lru_cache(maxsize=200_000)(hashes)
+
+
 def mark_words(texts: list[str], toxic: list[bool]) -> set[int]:
     """Features that tell toxic texts from others.
 
@@ -79,7 +84,7 @@ def mark_words(texts: list[str], toxic: list[bool]) -> set[int]:
 
 
 def _places(word: str) -> list[int]:
-    return [f % (PLACES - 1) + 1 for f in features(word)]
+    return [f % (PLACES - 1) + 1 for f in hashes(word)]
 
 
 @dataclass
@@ -91,7 +96,7 @@ class Tagger:
     moves: np.ndarray
 
     def score(self, word: str) -> float:
-        return float(self.weights[_places(word)].sum() + self.weights[0])
+        return sum(map(self.weights.item, _places(word)), self.weights.item(0))
 
 
 def train(texts: list[str], toxic: list[bool]) -> Tagger:
