@@ -118,26 +118,20 @@ def _block_sums_fn(dims: int, n_models: int, chunk: int = 256):
         rx = np.stack([right[f"x{j}"].to_numpy(dtype=float) for j in range(dims)], axis=1)
         rw = right["w"].to_numpy(dtype=float)
         rl = np.stack([right[f"l{m}"].to_numpy(dtype=np.int64) for m in range(n_models)], axis=1)
-        pids = left["pid"].to_numpy()
-        out_pid, out_model, out_cluster, out_s = [], [], [], []
-        for m in range(n_models):
-            labels = np.unique(rl[:, m])
-            masks = [(c, rl[:, m] == c) for c in labels]
-            for start in range(0, len(lx), chunk):
-                block = lx[start : start + chunk]
-                dist = np.sqrt(((block[:, None, :] - rx[None, :, :]) ** 2).sum(axis=2))
-                for c, mask in masks:
-                    sums = dist[:, mask] @ rw[mask]
-                    out_pid.append(pids[start : start + chunk])
-                    out_model.append(np.full(len(block), m, dtype=np.int32))
-                    out_cluster.append(np.full(len(block), c, dtype=np.int32))
-                    out_s.append(sums)
+        clusters = [(m, c) for m in range(n_models) for c in np.unique(rl[:, m])]
+        # A column per model and cluster, with the weights of its points.
+        members = np.stack([np.where(rl[:, m] == c, rw, 0.0) for m, c in clusters], axis=1)
+        sums = []
+        for start in range(0, len(lx), chunk):
+            block = lx[start : start + chunk]
+            dist = np.sqrt(((block[:, None, :] - rx[None, :, :]) ** 2).sum(axis=2))
+            sums.append(dist @ members)
         return pd.DataFrame(
             {
-                "pid": np.concatenate(out_pid),
-                "model": np.concatenate(out_model),
-                "cluster": np.concatenate(out_cluster),
-                "s": np.concatenate(out_s),
+                "pid": np.repeat(left["pid"].to_numpy(), len(clusters)),
+                "model": np.tile(np.array([m for m, _ in clusters], dtype=np.int32), len(lx)),
+                "cluster": np.tile(np.array([c for _, c in clusters], dtype=np.int32), len(lx)),
+                "s": np.concatenate(sums).ravel(),
             }
         )
 

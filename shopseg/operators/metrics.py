@@ -66,16 +66,17 @@ def approx_user_diversity(
     filtered: DataFrame,
     columns: Sequence[str] = ("category_code", "brand"),
     names: Sequence[str] = ("unique_categories", "unique_brands"),
-    rsd: float = 0.02,
+    precision: int = 12,
 ) -> DataFrame:
-    """Per user: HyperLogLog++ estimates of the distinct counts.
+    """Per user: estimates of the distinct counts from HyperLogLog sketches of 2^``precision`` registers.
 
-    Each partial sketch has a fixed size, so this aggregate needs one shuffle
-    on the user only, however many distinct values a very active user has.
+    This aggregate needs one shuffle on the user only, however many distinct
+    values a very active user has.  A sketch of few values is a short list
+    of them, so most users' counts are exact and their sketches small.
     A user with no values gets exactly 0.
     """
     return filtered.groupBy("user_id").agg(
-        *[F.approx_count_distinct(c, rsd).alias(n) for c, n in zip(columns, names)]
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(precision))).alias(n) for c, n in zip(columns, names)]
     )
 
 

@@ -121,6 +121,16 @@ def collect_moments(matrix: DataFrame, features: Sequence[str], ddof: int = 1) -
     return tuple(row[f"m{j}"] for j in range(len(features))), tuple(row[f"s{j}"] for j in range(len(features)))
 
 
+def number_copies(df: DataFrame, name: str = "copy") -> DataFrame:
+    """Every row of ``df`` with a number, from 1, that tells it from rows equal to it.
+
+    Equal rows are counted before the shuffle and written out again from
+    their count, so a row with very many copies is no burden to one task.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).cast("int").alias(name))
+    return counted.select(*df.columns, F.explode(F.sequence(F.lit(1), F.col(name))).alias(name))
+
+
 def capped_sample(
     df: DataFrame,
     n: int = DEFAULT_SAMPLE_SIZE,
@@ -130,7 +140,8 @@ def capped_sample(
     """Exactly ``min(n, rows)`` rows, uniformly without replacement.
 
     Each row draws a number from a hash of the seed and its key, so the
-    choice is reproducible and does not depend on partitioning.  Instead of
+    choice is reproducible and does not depend on partitioning.  Rows with
+    equal keys are chosen together; see :func:`number_copies`.  Instead of
     a global top-n over everything (which funnels n rows per partition into
     one task), rows are first pre-filtered with a threshold that keeps
     slightly more than n in expectation; only those few are ordered.  When

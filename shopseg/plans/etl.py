@@ -144,8 +144,9 @@ def run_user_metrics_job(spark: SparkSession, events_path: str, table: str) -> D
     return atomic.read_current(spark, table)
 
 
-def user_metrics_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = f"{run_dir(spark, 'user_metrics')}/user_metrics"
+def user_metrics_etl(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the metrics to the table ``user_metrics`` in the folder ``out``, replacing its contents."""
+    table = f"{out or run_dir(spark, 'user_metrics')}/user_metrics"
     return run_user_metrics_job(spark, table_path(data_dir, SHOP_EVENTS), table)
 
 
@@ -253,4 +254,5 @@ def nine_feature_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_client_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(features.new_client_rfm(new_client_events(spark, data_dir)), "new_client_features")
+    """Features of the new clients; recency is measured to the batch's own latest purchase day."""
+    return rfm.rfm_features(materialize(features.new_client_metrics(new_client_events(spark, data_dir)), "new_client_metrics"))

@@ -26,13 +26,12 @@ def rfm_zscores(rfm_rows: DataFrame, ddof: int = 1, features: Sequence[str] = RF
     return scaling.standardise(scaling.feature_matrix(rfm_rows, features), features, ddof=ddof)
 
 
-def new_client_rfm(events: DataFrame) -> DataFrame:
-    """Features of a scoring batch as the scoring job builds them.
+def new_client_metrics(events: DataFrame) -> DataFrame:
+    """Metrics of a scoring batch as the scoring job builds them.
 
     Counts come from the cleaned and filtered events, but spend, last
     purchase and diversity come from the raw events of each counted user
     (every raw purchase row, repeats and out-of-range prices included).
-    Recency is measured to the batch's own latest purchase day.
     """
     from pyspark.sql import functions as F
 
@@ -48,4 +47,9 @@ def new_client_rfm(events: DataFrame) -> DataFrame:
         F.count_distinct("brand").alias("unique_brands"),
     )
     joined = counts.join(raw_stats, "user_id", "left")
-    return rfm.rfm_features(metrics.finish_metrics(joined))
+    return metrics.finish_metrics(joined)
+
+
+def new_client_rfm(events: DataFrame) -> DataFrame:
+    """Features of a scoring batch; recency is measured to the batch's own latest purchase day."""
+    return rfm.rfm_features(new_client_metrics(events))

@@ -65,28 +65,28 @@ def classify(rfm_rows: DataFrame, model: SegmentModel, scaling_mode: str = "batc
     return labelled.select("user_id", F.col("cluster").alias("client_class"))
 
 
-def write_classified(spark: SparkSession, classified: DataFrame, job: str) -> DataFrame:
-    """Replace the classified-clients table's contents and read it back."""
-    table = f"{run_dir(spark, job)}/classified_clients"
+def write_classified(spark: SparkSession, classified: DataFrame, job: str, out: str | None = None) -> DataFrame:
+    """Replace the contents of the table ``classified_clients`` in the folder ``out`` and read it back."""
+    table = f"{out or run_dir(spark, job)}/classified_clients"
     atomic.replace_table(classified, table)
     return atomic.read_current(spark, table)
 
 
 def new_client_scoring(
-    spark: SparkSession, data_dir: str, name: str = SCORING_MODEL, saved_in: str | None = None
+    spark: SparkSession, data_dir: str, name: str = SCORING_MODEL, saved_in: str | None = None, out: str | None = None
 ) -> DataFrame:
     """The deployed scoring job: batch scaling, spend from the raw events."""
     model = scoring_model(spark, data_dir, name, saved_in)
     rows = etl.new_client_rfm(spark, data_dir)
-    return write_classified(spark, classify(rows, model, "batch"), "new_client_scoring")
+    return write_classified(spark, classify(rows, model, "batch"), "new_client_scoring", out)
 
 
 def new_client_scoring_model_scaling(
-    spark: SparkSession, data_dir: str, name: str = SCORING_MODEL, saved_in: str | None = None
+    spark: SparkSession, data_dir: str, name: str = SCORING_MODEL, saved_in: str | None = None, out: str | None = None
 ) -> DataFrame:
     model = scoring_model(spark, data_dir, name, saved_in)
     rows = etl.new_client_rfm(spark, data_dir)
-    return write_classified(spark, classify(rows, model, "model"), "new_client_scoring_model_scaling")
+    return write_classified(spark, classify(rows, model, "model"), "new_client_scoring_model_scaling", out)
 
 
 def new_client_scoring_filtered_spend(

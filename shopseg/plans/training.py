@@ -146,8 +146,10 @@ def _export_points(spark: SparkSession, data_dir: str, sample_size: int = TRAIN_
     report_export_checks(spark, data_dir)
     prepared = etl.rfm_preparation(spark, data_dir)
     matrix = scaling.feature_matrix(prepared, RFM_FEATURES)
-    # Exported rows may repeat a user, so the sampling unit is the whole row.
-    sample = materialize(scaling.capped_sample(matrix, sample_size, SEED, key=("user_id", *RFM_FEATURES)), "training_sample")
+    # Exported rows may repeat, so the sampling unit is the whole row and its copy number.
+    rows = materialize(scaling.number_copies(matrix), "export_rows")
+    sample = scaling.capped_sample(rows, sample_size, SEED, key=("user_id", *RFM_FEATURES, "copy")).drop("copy")
+    sample = materialize(sample, "training_sample")
     means, stds = scaling.collect_moments(sample, RFM_FEATURES)
     zs = scaling.standardise(sample, RFM_FEATURES, ddof=1)
     return prepared, sample, materialize(zs, "training_points"), means, stds
