@@ -106,3 +106,11 @@ def test_checksum_and_context_decide_doubtful_numbers(spark):
     texts = ["pay to DE89 3704 0044 0532 0130 00 now", "pay to DE88 3704 0044 0532 0130 00 now", "call 030 1234567", "order 030 1234567"]
     found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id", "text")
     assert {r["doc_id"]: (len(r["iban"]), len(r["local_phone"])) for r in found.collect()} == {0: (1, 0), 1: (0, 0), 2: (0, 1), 3: (0, 0)}
+
+
+def test_account_numbers_end_where_their_country_says(spark):
+    number = "DE89 3704 0044 0532 0130 00"
+    after = ["", " Thanks", " BIC COBADEFF", " 1234 5678", " GB82 WEST 1234 5698 7654 32", ", NO93 8601 1117 947 A", "X"]
+    docs = spark.createDataFrame([(i, f"account {number}{a}") for i, a in enumerate(after)], "doc_id long, text string")
+    found = {r["doc_id"]: [s["value"] for s in r["iban"]] for r in personal_data.find_personal_data(docs, "doc_id", "text").collect()}
+    assert found == {0: [number], 1: [number], 2: [number], 3: [number], 4: [number, after[4][1:]], 5: [number, after[5][2:-2]], 6: []}
