@@ -10,6 +10,7 @@ such stretches the heaviest is kept, short lines inside it included.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -40,6 +41,21 @@ MARKS = re.compile(
     re.IGNORECASE,
 )
 MAIN = frozenset(("article", "main"))
+_ROWS = ("caption", "colgroup", "thead", "tbody", "tfoot")
+#: What the start of an element ends, as end tags may be left out, and the elements that keep it from reaching further out.
+ENDED = {
+    "p": (("p",), BLOCKS - {"p"}),
+    "li": (("li",), frozenset(("ul", "ol", "menu"))),
+    "dt": (("dt", "dd"), frozenset(("dl",))),
+    "dd": (("dt", "dd"), frozenset(("dl",))),
+    "option": (("option",), frozenset(("select", "datalist"))),
+    "optgroup": (("option", "optgroup"), frozenset(("select",))),
+    "td": (("td", "th"), frozenset(("table",))),
+    "th": (("td", "th"), frozenset(("table",))),
+    "tr": (("tr", "caption", "colgroup"), frozenset(("table",))),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (("tr", *_ROWS), frozenset(("table",)))),
+    "body": (("head",), frozenset()),
+}
 
 
 class _Lines(HTMLParser):
@@ -49,6 +65,7 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, bool, bool]] = []
         self.open: list[tuple[str, int]] = []  # element, and how it counts: 2 hidden, 1 around the main text, 0 plain
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where in ``open`` each element is
         self.hidden = self.around = self.main = self.links = self.linked = 0
         self.text: list[str] = []
 
@@ -65,16 +82,14 @@ class _Lines(HTMLParser):
             if tag == "br":
                 self.text.append(" ")
             return
-        if tag == "p":
-            self.end("p", BLOCKS - {"p"})
-        elif tag == "li":
-            self.end("li", frozenset(("ul", "ol", "menu")))
-        elif tag == "body":
-            self.end("head", frozenset())
+        ended, barriers = ENDED.get(tag, ((), frozenset()))
+        for other in ended:
+            self.end(other, barriers)
         kind = 2 if tag in HIDDEN else 0
         if not kind and tag not in ("html", "body", *MAIN):
             around = tag in AROUND or tag == "header" and not self.main
             kind = int(around or any(v and k in ("class", "id", "role") and MARKS.search(v) is not None for k, v in attrs))
+        self.places[tag].append(len(self.open))
         self.open.append((tag, kind))
         self.count(tag, kind, 1)
 
@@ -85,14 +100,15 @@ class _Lines(HTMLParser):
 
     def end(self, tag: str, barriers: frozenset[str]) -> None:
         """End the innermost open ``tag`` and all inside it, unless one of ``barriers`` lies between."""
-        for i in range(len(self.open) - 1, max(-1, len(self.open) - 200), -1):
-            if self.open[i][0] == tag:
-                for name, kind in self.open[i:]:
-                    self.count(name, kind, -1)
-                del self.open[i:]
-                return
-            if self.open[i][0] in barriers:
-                return
+        if not self.places[tag]:
+            return
+        at = self.places[tag][-1]
+        if any(self.places[b][-1] > at for b in barriers if self.places[b]):
+            return
+        while len(self.open) > at:
+            name, kind = self.open.pop()
+            self.places[name].pop()
+            self.count(name, kind, -1)
 
     def count(self, tag: str, kind: int, by: int) -> None:
         self.hidden += by * (kind == 2)

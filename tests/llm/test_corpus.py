@@ -125,6 +125,16 @@ def test_main_text_of_pages():
     assert pages.main_text(None) == pages.main_text("") == pages.main_text("<nav>only</nav>") == ""
 
 
+def test_elements_without_end_tags_end_at_any_depth():
+    article = "<article><p>The text of the page</article>"
+    options, cells = "<option>Land" * 1000, "<tr><td>1<td>2" * 1000
+    assert pages.main_text(f"<header><form><select>{options}</select></form></header>{article}") == "The text of the page"
+    assert pages.main_text(f"<aside><table>{cells}</table></aside>{article}") == "The text of the page"
+    assert pages.main_text(f"<nav>{'<b>' * 1000}menu</nav>{article}") == "The text of the page"
+    table = "<table><tr><td class=ad>Buy<td>Cell<tr><td>Next</table><dl><dt class=promo>Buy<dd>Meaning</dl>"
+    assert pages.main_text(f"<article>{table}</article>") == "Cell\nNext\nMeaning"
+
+
 def test_questions_with_new_values_are_found(spark):
     question = "Anna buys 12 apples for 3 kg of flour and then Anna sells 12 pears at the old market in town"
     texts = [
