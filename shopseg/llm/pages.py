@@ -4,7 +4,9 @@ Markup is stripped into blocks, one line each.  Text in menus, forms,
 adverts and the like, and text that is mostly links, weighs nothing.  Over a
 sliding window of lines the weights are summed: main text begins where the
 sums surge from nothing and ends where they dive to nothing, and of several
-such stretches the heaviest is kept, short lines inside it included.
+such stretches the heaviest is kept, short lines and links inside it included.
+An article or main element is never split: all of it but adverts and the like
+belongs to one stretch.
 """
 
 from __future__ import annotations
@@ -59,20 +61,23 @@ ENDED = {
 
 
 class _Lines(HTMLParser):
-    """Collects ``lines``: text, characters inside links, and whether it may be main text."""
+    """Collects ``lines``: text, characters inside links, whether it surrounds the main text, and its article.
+
+    Articles are the outermost article and main elements, counted from 1; 0 is outside of them.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool, bool]] = []
+        self.lines: list[tuple[str, int, bool, int]] = []
         self.open: list[tuple[str, int]] = []  # element, and how it counts: 2 hidden, 1 around the main text, 0 plain
         self.places: defaultdict[str, list[int]] = defaultdict(list)  # where in ``open`` each element is
-        self.hidden = self.around = self.main = self.links = self.linked = 0
+        self.hidden = self.around = self.main = self.articles = self.links = self.linked = 0
         self.text: list[str] = []
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.linked, self.around > 0, self.main > 0))
+            self.lines.append((text, self.linked, self.around > 0, self.articles if self.main else 0))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -113,6 +118,7 @@ class _Lines(HTMLParser):
     def count(self, tag: str, kind: int, by: int) -> None:
         self.hidden += by * (kind == 2)
         self.around += by * (kind == 1)
+        self.articles += tag in MAIN and by > 0 and not self.main
         self.main += by * (tag in MAIN)
         self.links += by * (tag == "a")
 
@@ -131,23 +137,27 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    inside = any(main and not around for _, _, around, main in parser.lines)
-    weights = [
-        0 if around or (inside and not main) or linked >= LINKED * len(text) else len(text)
-        for text, linked, around, main in parser.lines
-    ]
-    best, stretch, total, silent = [], [], 0, 0
-    heaviest = 0
-    for i, weight in enumerate(weights):
-        silent = 0 if weight else silent + 1
-        if silent == WINDOW:  # the window's sum dives to nothing
-            stretch, total = [], 0
-        if weight:
-            stretch.append(i)
-            total += weight
+    lines = parser.lines
+    written = {article for text, linked, around, article in lines if article and not around and linked < LINKED * len(text)}
+    best, stretch, links, total, heaviest, silent, last = [], [], [], 0, 0, 0, 0
+    for i, (text, linked, around, article) in enumerate(lines):
+        own = not around and (article in written or not written)
+        if own and (article in written or linked < LINKED * len(text)):
+            stretch += [*links, i]
+            total += len(text)
+            links, silent, last = [], 0, article
             if total > heaviest:
                 best, heaviest = stretch, total
-    return "\n".join(parser.lines[i][0] for i in best)
+            continue
+        if own:
+            links.append(i)  # belongs to the main text if that goes on
+        if not article or article != last:
+            silent += 1
+        if silent == WINDOW:  # the window's sum dives to nothing
+            stretch, total = [], 0
+        if not stretch:
+            links = []
+    return "\n".join(lines[i][0] for i in best)
 
 
 @F.pandas_udf(StringType())

@@ -135,6 +135,17 @@ def test_elements_without_end_tags_end_at_any_depth():
     assert pages.main_text(f"<article>{table}</article>") == "Cell\nNext\nMeaning"
 
 
+def test_articles_stay_whole():
+    items = "".join(f"<li><a href=x>Link {i}</a>" for i in range(7))
+    listed = "".join(f"\nLink {i}" for i in range(7))
+    first, second = "<h1><a href=x>Title</a></h1><p>The first half", "<p>The second half, which is longer"
+    whole = "Title\nThe first half{}\nThe second half, which is longer"
+    assert pages.main_text(f"<nav>{items}</nav><article>{first}<ul class=related>{items}</ul>{second}</article>") == whole.format("")
+    assert pages.main_text(f"<main>{first}<ul>{items}</ul>{second}<ul>{items}</ul></main><p>End") == whole.format(listed) + listed
+    assert pages.main_text(f"<ul>{items}</ul><p>One<p><a href=x>Source</a><p>Two<ul>{items}</ul><p>3") == "One\nSource\nTwo"
+    assert pages.main_text("<article><a href=x>Other page</a></article><div>Text</div>") == "Text"
+
+
 def test_questions_with_new_values_are_found(spark):
     question = "Anna buys 12 apples for 3 kg of flour and then Anna sells 12 pears at the old market in town"
     texts = [
