@@ -193,8 +193,10 @@ def link_near_duplicates(docs: DataFrame, key: str, text: str) -> DataFrame:
     A link joins two rows whose shingle sets have a Jaccard similarity of at
     least ``THRESHOLD``; words are compared in lower case.  A class is what
     links connect.  Returns the key, ``content`` (a digest of the text),
-    ``class_id`` (the smallest key in the class) and ``n_links``.  Null texts and texts without words have no links
-    and are classes of their own; repeated rows are links of each other.
+    ``class_id`` (the smallest key in the class), ``class_text`` (the smallest
+    digest of words in the class, which tells classes apart where keys are null
+    or repeated) and ``n_links``.  Null texts and texts without words have no links
+    and are classes of their own, without ``class_text``; repeated rows are links of each other.
     """
     kind = docs.schema[key].dataType.simpleString()
     signed = materialize(
@@ -234,11 +236,12 @@ def link_near_duplicates(docs: DataFrame, key: str, text: str) -> DataFrame:
         .join(counts, F.col("id") == F.col("a"), "left")
         .select("digest", "copies", "key", F.coalesce("component", "id").alias("component"), F.coalesce("links", F.lit(0)).alias("links"))
     )
-    names = classed.groupBy("component").agg(F.min("key").alias("class_id"))
-    named = classed.join(names, "component").select(F.col("digest").alias("of"), "class_id", (F.col("links") + F.col("copies") - 1).alias("n_links"))
+    names = classed.groupBy("component").agg(F.min("key").alias("class_id"), F.min("digest").alias("class_text"))
+    named = classed.join(names, "component").select(F.col("digest").alias("of"), "class_id", "class_text", (F.col("links") + F.col("copies") - 1).alias("n_links"))
     named = materialize(named.where("n_links > 0"), "classes")
     return signed.join(named, F.col("digest") == F.col("of"), "left").select(
-        F.col("key").alias(key), "content", F.coalesce("class_id", "key").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+        F.col("key").alias(key), "content", F.coalesce("class_id", "key").alias("class_id"),
+        F.hex(F.coalesce("class_text", "digest")).alias("class_text"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
 
@@ -248,10 +251,10 @@ def drop_near_duplicates(docs: DataFrame, key: str, text: str) -> DataFrame:
     The row with the smallest key stays, and of rows with equal keys and
     texts only one does.  Rows without words all stay.
     """
-    linked = link_near_duplicates(docs, key, text).where("n_links > 0").select(F.struct(F.col(key).alias("k"), "content").alias("row"), "class_id")
-    rows = materialize(linked.groupBy("class_id", "row").agg(F.count("*").alias("n")), "linked-rows")
-    staying = rows.groupBy("class_id").agg(F.min("row").alias("staying"))
-    judged = materialize(rows.join(staying, rows["class_id"].eqNullSafe(staying["class_id"])).select("row.*", "n", (F.col("row") == F.col("staying")).alias("stays")), "judged-rows")
+    linked = link_near_duplicates(docs, key, text).where("n_links > 0").select(F.struct(F.col(key).alias("k"), "content").alias("row"), "class_text")
+    rows = materialize(linked.groupBy("class_text", "row").agg(F.count("*").alias("n")), "linked-rows")
+    staying = rows.groupBy("class_text").agg(F.min("row").alias("staying"))
+    judged = materialize(rows.join(staying, "class_text").select("row.*", "n", (F.col("row") == F.col("staying")).alias("stays")), "judged-rows")
 
     def same(listed: DataFrame) -> Column:
         return docs[key].eqNullSafe(listed["k"]) & (F.md5(docs[text]) == listed["content"])

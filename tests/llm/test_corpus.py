@@ -54,6 +54,17 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(r[0] for r in kept) == sorted(single)
 
 
+def test_texts_under_one_key_or_none_stay_apart(spark):
+    rng = random.Random(4)
+    texts = [made(rng, 40) for _ in range(4)]
+    rows = [(key, text) for key, text in zip((1, 1, None, None), texts) for _ in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    linked = near_duplicates.link_near_duplicates(docs, "doc_id", "text").collect()
+    assert len({r["class_text"] for r in linked}) == len({(r["class_text"], r["content"]) for r in linked}) == 4
+    kept = near_duplicates.drop_near_duplicates(docs, "doc_id", "text").collect()
+    assert sorted(r["text"] for r in kept) == sorted(texts)
+
+
 def test_token_files_give_back_every_document(spark, plain):
     rows = [(i * 7, t) for i, t in enumerate(TEXTS)] + [(14, "again"), (None, "no key")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
