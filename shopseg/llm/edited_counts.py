@@ -105,11 +105,26 @@ class TokenTree:
         return "".join(self.leaves)
 
 
+def apart(edits: list[dict]) -> list[dict]:
+    """The ``edits`` in order, with those that overlap made one, which has the replacement of the longest."""
+    merged, longest = [], 0
+    for edit in sorted(edits, key=lambda e: (e["start"], e["end"])):
+        length = edit["end"] - edit["start"]
+        if not merged or edit["start"] >= merged[-1]["end"]:
+            merged.append(dict(edit))
+            longest = length
+            continue
+        merged[-1]["end"] = max(merged[-1]["end"], edit["end"])
+        if length > longest:
+            merged[-1]["replacement"], longest = edit["replacement"], length
+    return merged
+
+
 def recount(docs: DataFrame, key: str, text: str, edits: Column, tokenizer: str) -> DataFrame:
     """Token counts of each row of ``docs`` before and after its edits.
 
     ``edits`` are structs of ``start``, ``end`` (code points of the text
-    before any edit, not overlapping, in order) and ``replacement``.
+    before any edit) and ``replacement``; those that overlap count as one.
     Returns the key, ``n_before``, ``n_after``, ``n_edits``, ``n_chars`` and
     ``n_encoded``, the characters encoded again.  Null texts are empty, null
     edits are none; repeated rows each return a row.
@@ -121,7 +136,7 @@ def recount(docs: DataFrame, key: str, text: str, edits: Column, tokenizer: str)
             rows = []
             for own, changes in zip(batch["text"], batch["edits"]):
                 tree = TokenTree(own or "", encoder)
-                before, first, todo = tree.total, tree.encoded, [] if changes is None else list(changes)
+                before, first, todo = tree.total, tree.encoded, [] if changes is None else apart(changes)
                 for change in reversed(todo):  # from the end, so that earlier offsets stay right
                     tree.edit(change["start"], change["end"], change["replacement"] or "")
                 rows.append((before, tree.total, len(todo), len(own or ""), tree.encoded - first))

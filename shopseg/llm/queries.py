@@ -18,11 +18,10 @@ from shopseg.llm.encoding import read_tokenizer
 from shopseg.llm.mixing import mix
 from shopseg.llm.near_duplicates import link_near_duplicates
 from shopseg.llm.pages import extract_pages
-from shopseg.llm.personal_data import FORMATS, find_personal_data, personal_data_report
+from shopseg.llm.personal_data import SCORES, find_personal_data, personal_data_report
 from shopseg.llm.quality import judge_documents
 from shopseg.llm.sampling import hashed_sample
 from shopseg.llm.secrets import find_secrets, labelled_samples, secret_report, train
-from shopseg.llm.spans import outside, with_spans
 from shopseg.llm.token_files import read_token_files, write_token_files
 from shopseg.llm.toxicity import Tagger, tagging
 from shopseg.llm.toxicity import train as train_tagger
@@ -119,11 +118,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def masked_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count before and after its personal data is masked."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    found = with_spans(docs, "text", {"email": FORMATS["email"], "ip": FORMATS["ip"]})
-    apart = {"email": F.col("email"), "ip": outside(F.col("ip"), F.col("email"))}
-    edits = F.array_sort(F.concat(*(F.transform(spans, _mask(f"<{kind}>")) for kind, spans in apart.items())))
-    return recount(found, "doc_id", "text", edits, tokenizer())
+    docs = read_table(spark, data_dir, "documents").select(F.struct("doc_id", "text").alias("doc"), "text")
+    found = find_personal_data(docs, "doc", "text")
+    edits = F.concat(*(F.transform(kind, _mask(f"<{kind}>")) for kind in SCORES))
+    return recount(found.select("doc.*", edits.alias("edits")), "doc_id", "text", F.col("edits"), tokenizer())
 
 
 def _mask(by: str) -> Callable[[Column], Column]:

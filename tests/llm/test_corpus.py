@@ -102,6 +102,18 @@ def test_recount_of_null_texts_and_edits(spark):
     assert sorted(r["n_after"] for r in recount(docs, "doc_id", "text", none, queries.tokenizer()).collect()) == [0, 3]
 
 
+def test_all_personal_data_is_masked(spark, plain, tmp_path):
+    rows = {  # all numbers and addresses are made up for the test
+        "pay by card 4111 1111 1111 1111 now": "pay by card <card> now",
+        "call +1 (234) 567-8901 or 030 1234567": "call <phone> or <local_phone>",
+        "account DE89 3704 0044 0532 0130 00 Thanks": "account <iban> Thanks",
+        "mail 10.0.0.1@example.org not 999.1.1.1": "mail <email> not 999.1.1.1",
+    }
+    spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r["doc_id"]: (r["n_edits"], r["n_after"]) for r in queries.masked_token_counts(spark, str(tmp_path)).collect()}
+    assert got == {i: (t.count("<"), len(plain.encode(t, add_special_tokens=False).ids)) for i, t in enumerate(rows.values())}
+
+
 def test_mix_reaches_capped_targets(spark):
     rows = [(i, f"{'w ' * (i % 9)}", s) for i, s in enumerate(["a"] * 600 + ["b"] * 30 + ["c"] * 900 + [None] * 50)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
