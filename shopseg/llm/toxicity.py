@@ -25,7 +25,7 @@ from shopseg.llm.chain import marginals
 
 #: Feature weights; features are hashed to places among them.
 PLACES = 1 << 18
-EDGE = re.compile(r"^[^\w]+|[^\w]+$")
+EDGE = re.compile(r"^\W+|(?<!\W)\W++$")
 BEGINNINGS, ENDS = (3, 4, 5, 6), (4, 6)
 #: Toxic documents that a mark must explain beyond earlier marks, and its least share of toxic documents.
 LEAST_EXPLAINED, LEAST_SHARE = 3, 0.9
@@ -36,7 +36,7 @@ TOGETHER = 500
 
 def hashes(word: str) -> tuple[int, ...]:
     """Hashes of the word in lower case without punctuation around it, and of its beginnings and ends."""
-    plain = word[:200].lower()
+    plain = word.lower()
     if not plain.isalnum():
         plain = EDGE.sub("", plain)
     if not plain or plain.isdigit():
