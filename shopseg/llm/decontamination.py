@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, units and capitalised names turn into typed
 placeholders, other words into lower case.  Windows of ``WINDOW`` template
-words are joined by hash.  Where enough windows of a question follow each
+words are joined by hash, and of ``SHORT`` words for short questions, most of
+whose longer windows a single changed word would break.  Where enough windows of a question follow each
 other in a document, the values in the slots are compared: a question that
 was given new values has them consistently, each old value replaced by one
 new value throughout.  Everything runs as built-in functions.
@@ -17,6 +18,10 @@ from shopseg.llm.joins import counted
 from shopseg.sources.tables import materialize
 
 WINDOW = 8
+#: Words in a window of a question that has at least ``WINDOW`` but fewer than three times as many.
+SHORT = 4
+#: Words that may be added or left out between the parts of a short question: short windows further apart match by chance.
+DRIFT = 3
 #: Share of a question's windows that a document must have in the same order.
 LEAST_COVERED = 0.5
 #: Share of a question's distinct slot values that must be replaced consistently.
@@ -41,11 +46,11 @@ def template_words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(numbered), F.lit(rf"\p{{L}}++|{_SLOTS}|[%€$£°]"), F.lit(0))
 
 
-def windows(words: Column) -> Column:
-    """A hash for each window of ``WINDOW`` words; shorter texts are one window, empty ones have none."""
+def windows(words: Column, size: Column) -> Column:
+    """A hash for each window of ``size`` words; shorter texts are one window, empty ones have none."""
     return F.when(F.size(words) == 0, F.array().cast("array<bigint>")).otherwise(
         F.transform(
-            F.sequence(F.lit(1), F.greatest(F.size(words) - WINDOW + 1, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, WINDOW))
+            F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, size))
         )
     )
 
@@ -65,17 +70,30 @@ def find_benchmark_items(docs: DataFrame, key: str, text: str, items: DataFrame,
         .where(F.size("template") > 0),
         "questions",
     )
-    asked = questions.select("question", F.posexplode(windows(F.col("template"))).alias("place", "window"), F.greatest(F.size("template") - WINDOW + 1, F.lit(1)).alias("windows"))
+    short = F.size("template").between(WINDOW, 3 * WINDOW - 1)
+    size = F.when(short, SHORT).otherwise(WINDOW)
+    asked = questions.select(
+        "question", F.posexplode(windows(F.col("template"), size)).alias("place", "window"),
+        F.greatest(F.size("template") - size + 1, F.lit(1)).alias("windows"), short.alias("short"),
+    )
     asked = materialize(asked, "question-windows")  # as a table its size is known, and only a small one is broadcast
 
     contents = docs.select(F.md5(text).alias("content"), template_words(text).alias("template"))
-    found = contents.select("content", F.posexplode(windows(F.col("template"))).alias("at", "window")).join(asked, "window")
+    sized = contents.withColumn("size", F.explode(F.array(F.lit(WINDOW), F.lit(SHORT))))
+    found = sized.select("content", F.posexplode(windows(F.col("template"), F.col("size"))).alias("at", "window")).join(asked, "window")
     runs = (
         found.groupBy("content", "question", (F.col("at") - F.col("place")).alias("shift"))
-        .agg(F.countDistinct("place").alias("n"), F.first("windows").alias("windows"))
+        .agg(F.countDistinct("place").alias("n"), F.first("windows").alias("windows"), F.first("short").alias("short"))
     )
+    near = F.filter("parts", lambda p: F.abs(p["shift"] - F.col("shift")) <= DRIFT)
     covered = (
-        runs.groupBy("content", "question").agg(F.sum("n").alias("n"), F.max_by("shift", "n").alias("shift"), F.first("windows").alias("windows"))
+        runs.groupBy("content", "question")
+        .agg(
+            F.sum("n").alias("n"), F.max_by("shift", "n").alias("shift"), F.first("windows").alias("windows"), F.first("short").alias("short"),
+            F.collect_list(F.when(F.col("short"), F.struct("shift", "n"))).alias("parts"),
+        )
+        .withColumn("n", F.when(F.col("short"), F.aggregate(near, F.lit(0).cast("long"), lambda n, p: n + p["n"])).otherwise(F.col("n")))
+        .where(~F.col("short") | (F.col("n") > WINDOW - SHORT))  # as many words as a long window has
         .withColumn("covered", F.least(F.col("n") / F.col("windows"), F.lit(1.0)))
         .where(F.col("covered") >= LEAST_COVERED)
     )

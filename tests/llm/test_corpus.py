@@ -182,6 +182,19 @@ def test_questions_with_new_values_are_found(spark):
     assert decontamination.drop_contaminated(docs, "doc_id", "text", items, "item_id", "text").count() == 4
 
 
+def test_short_questions_are_found_with_a_changed_word(spark):
+    question = "the old farmer sells fresh apples for 12 coins at the market near our town"
+    words, filler = question.split(), " so we went on and talked about other things "
+    texts = [
+        f"before {question} after", question.replace("12", "twelve"), f"before {question.replace('12', 'twenty five')} after",
+        filler.join(" ".join(words[i : i + 5]) for i in (0, 5, 10)), "the old farmer sells fresh bread",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([("q", question)], "item_id string, text string")
+    found = decontamination.find_benchmark_items(docs, "doc_id", "text", items, "item_id", "text").collect()
+    assert sorted(r["doc_id"] for r in found) == [0, 1, 2]
+
+
 def test_chain_marginals_match_enumeration():
     rng = np.random.default_rng(2)
     scores, start, moves = rng.normal(0, 2, 9), rng.normal(0, 1, 2), rng.normal(0, 1, (2, 2))
