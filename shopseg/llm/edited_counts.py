@@ -8,19 +8,16 @@ above them.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopseg.llm.encoding import UNCERTAIN, PieceEncoder, shared_encoder
+from shopseg.llm.encoding import CUT, PieceEncoder, shared_encoder
 
 #: Characters in a leaf, about.
 LEAF = 512
-#: Where a text may be cut: before white space that follows something else.
-CUT = re.compile(r"(?<=\S)(?=[ \n])")
 
 
 class TokenTree:
@@ -31,8 +28,6 @@ class TokenTree:
         self.build(self.cut(text))
 
     def cut(self, text: str) -> list[str]:
-        if UNCERTAIN.search(text):
-            return [text]
         leaves, start = [], 0
         while len(text) - start > LEAF and (cut := CUT.search(text, start + LEAF)):
             leaves.append(text[start : cut.start()])
@@ -85,7 +80,7 @@ class TokenTree:
 
     def put(self, first: int, last: int, text: str) -> None:
         """Let ``text`` take the place of the leaves ``first`` to ``last``."""
-        if len(text) > LEAF * (2 + last - first) or UNCERTAIN.search(text):
+        if len(text) > LEAF * (2 + last - first):
             cut = self.cut(text)
             counts = [self.tokens[self.room + i] for i in range(len(self.leaves))]
             counts[first : last + 1] = [self.count(leaf) for leaf in cut]
@@ -120,13 +115,35 @@ def apart(edits: list[dict]) -> list[dict]:
     return merged
 
 
+def by_leaves(tree: TokenTree, text: str, edits: list[dict]) -> Iterator[dict]:
+    """The ``edits`` of ``text``, in order and apart, with those that touch a leaf in common made one.
+
+    So no leaf is encoded more than once, however long it is and however many edits it has.
+    """
+    parts, start, end, last = [], 0, 0, -1
+    for edit in edits:
+        first = tree.find(edit["start"])[0]
+        if parts and first > last:
+            yield {"start": start, "end": end, "replacement": "".join(parts)}
+            parts = []
+        if parts:
+            parts.append(text[end : edit["start"]])
+        else:
+            start = edit["start"]
+        parts.append(edit["replacement"] or "")
+        end, last = edit["end"], tree.find(edit["end"])[0]
+    if parts:
+        yield {"start": start, "end": end, "replacement": "".join(parts)}
+
+
 def recount(docs: DataFrame, key: str, text: str, edits: Column, tokenizer: str) -> DataFrame:
     """Token counts of each row of ``docs`` before and after its edits.
 
     ``edits`` are structs of ``start``, ``end`` (code points of the text
     before any edit) and ``replacement``; those that overlap count as one.
     Returns the key, ``n_before``, ``n_after``, ``n_edits``, ``n_chars`` and
-    ``n_encoded``, the characters encoded again.  Null texts are empty, null
+    ``n_encoded``, the characters encoded again.  Names of special tokens in a
+    text are plain text.  Null texts are empty, null
     edits are none; repeated rows each return a row.
     """
 
@@ -137,8 +154,8 @@ def recount(docs: DataFrame, key: str, text: str, edits: Column, tokenizer: str)
             for own, changes in zip(batch["text"], batch["edits"]):
                 tree = TokenTree(own or "", encoder)
                 before, first, todo = tree.total, tree.encoded, [] if changes is None else apart(changes)
-                for change in reversed(todo):  # from the end, so that earlier offsets stay right
-                    tree.edit(change["start"], change["end"], change["replacement"] or "")
+                for change in reversed(list(by_leaves(tree, own or "", todo))):  # from the end, so that earlier offsets stay right
+                    tree.edit(change["start"], change["end"], change["replacement"])
                 rows.append((before, tree.total, len(todo), len(own or ""), tree.encoded - first))
             counts = pd.DataFrame(rows, columns=["n_before", "n_after", "n_edits", "n_chars", "n_encoded"])
             yield pd.concat([batch[["key"]], counts], axis=1)

@@ -3,16 +3,40 @@
 from __future__ import annotations
 
 import re
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
+from typing import Any
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: White space and what follows up to the next white space.  A byte-level tokenizer never joins characters across the
-#: end of such a piece, and what it makes of one doesn't depend on the pieces around it.
-PIECE = re.compile(r"\s*\S+|\s+")
-#: Characters that Python counts as white space and the tokenizers' patterns don't.
-UNCERTAIN = re.compile("[\x1c-\x1f]")
+#: The characters that the tokenizers' patterns count as white space.
+SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+_LATIN, _SIGNS = "\\xc0-\\xd6\\xd8-\\xf6\\xf8-\\u02af", "!-&(-/:-@\\[-`{-~"
+_LETTERS = f"0-9A-Za-z{_LATIN}"
+#: Pieces that a byte-level tokenizer never joins characters across, and that it encodes alike whatever is around them:
+#: white space with the letters and digits or the signs after it, if these end there.  An apostrophe may begin a piece
+#: with letters, and other characters are left to the tokenizer, up to the next white space.
+PIECE = re.compile(
+    f"[{SPACE}]*(?:[{_LETTERS}]+(?![^{SPACE}{_SIGNS}'])|[{_SIGNS}]+(?![^{SPACE}{_LETTERS}])|[^{SPACE}]+)|[{SPACE}]+"
+)
+#: White space before a space.  Elsewhere, a text may be cut before each space.
+SPACED = re.compile(f" (?<=[{SPACE}] )")
+#: Pieces that the tokenizer's pattern leaves whole.
+SINGLE = re.compile(f" ?(?:[A-Za-z{_LATIN}]+|[0-9]+|[{_SIGNS}]+)")
+#: Where a text may be cut for the same reason, from the characters on both sides.
+CUT = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])|(?<=[{_LETTERS}])(?=[{_SIGNS}'])|(?<=[{_SIGNS}])(?=[{_LETTERS}])")
+
+
+def byte_characters() -> dict[int, str]:
+    """The characters that byte-level vocabularies write bytes as: printable ones stand for themselves."""
+    printable = {*range(ord("!"), ord("~") + 1), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+_AS_WRITTEN = byte_characters()
 
 
 def read_tokenizer(path: str) -> str:
@@ -21,42 +45,72 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
+class Remembered(dict):
+    """What ``make`` returned for at least the latest ``size`` keys; long keys are made anew each time."""
+
+    LONGEST = 40
+
+    def __init__(self, make: Callable[[str], Any], size: int) -> None:
+        self.make, self.size, self.older = make, size, {}
+
+    def __missing__(self, key: str) -> Any:
+        value = self.older.get(key) or self.make(key)
+        if len(key) <= self.LONGEST:
+            if len(self) >= self.size:  # what is met again is taken over
+                self.older = dict(self)
+                self.clear()
+            self[key] = value
+        return value
+
+
 class PieceEncoder:
-    """Encodes whole texts piece by piece; most pieces of a corpus have been seen before.
+    """Encodes whole texts word by word; most words of a corpus have been seen before.
 
     For tokenizers that split text by the byte-level pattern first, without
-    normalising it.
+    normalising it.  With ``special``, a special token's name in a text becomes
+    that token; otherwise it is plain text.
     """
 
-    REMEMBERED = 500_000
-    LONGEST = 64
+    REMEMBERED = 250_000
 
-    def __init__(self, tokenizer: str) -> None:
+    def __init__(self, tokenizer: str, special: bool = False) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer.encode_special_tokens = not special
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()] if special else []
+        self.model = self.tokenizer.model
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def learn(self, piece: str) -> bytes:
-        """Ids of a piece that isn't in ``known``.  When that is full, only what is met again is taken over."""
-        ids = self.older.get(piece)
-        if ids is None:
-            ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.dtype).tobytes()
-        if len(piece) <= self.LONGEST:
-            if len(self.known) >= self.REMEMBERED:
-                self.known, self.older = {}, self.known
-            self.known[piece] = ids
-        return ids
+        self.code = "H" if self.dtype.itemsize == 2 else "I"
+        self.pieces = Remembered(lambda piece: self.pack(self.ids(piece)), self.REMEMBERED // 4)
+        self.words = Remembered(self.after_space, self.REMEMBERED)
+
+    def ids(self, text: str) -> list[int]:
+        if SINGLE.fullmatch(text):  # the model alone takes less than half the time
+            return [token.id for token in self.model.tokenize(text.encode().decode("latin-1").translate(_AS_WRITTEN))]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def pack(self, ids: list[int]) -> bytes:
+        return array(self.code, ids).tobytes()
+
+    def after_space(self, word: str) -> bytes:
+        """Ids of a word with a space in front."""
+        if word.isascii() and word.isalpha():  # most new words: a single piece, written as it is
+            return self.pack([token.id for token in self.model.tokenize(_AS_WRITTEN[32] + word)])
+        first, *others = PIECE.findall(word) or [""]
+        if not others or first[0] <= " ":
+            return self.pack(self.ids(f" {word}"))
+        return self.words[first] + b"".join(map(self.pieces.__getitem__, others))
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian integers of ``dtype``."""
-        if UNCERTAIN.search(text):
-            return self.learn(text)
-        known, learn = self.known.get, self.learn
-        return b"".join([known(piece) or learn(piece) for piece in PIECE.findall(text)])
+        if any(name in text for name in self.special):
+            return self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        if SPACED.search(text):
+            return b"".join(map(self.pieces.__getitem__, PIECE.findall(text)))
+        first, *words = text.split(" ")
+        return b"".join(map(self.pieces.__getitem__, PIECE.findall(first))) + b"".join(map(self.words.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
-def shared_encoder(tokenizer: str) -> PieceEncoder:
-    """The process's own encoder: later tasks profit from the pieces that earlier ones met."""
-    return PieceEncoder(tokenizer)
+def shared_encoder(tokenizer: str, special: bool = False) -> PieceEncoder:
+    """The process's own encoder: later tasks profit from the words that earlier ones met."""
+    return PieceEncoder(tokenizer, special)

@@ -12,9 +12,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopseg.llm.alignment import align, count_links
 from shopseg.llm.decontamination import find_benchmark_items
 from shopseg.llm.edited_counts import recount
 from shopseg.llm.encoding import read_tokenizer
+from shopseg.llm.languages import classifying, dictionaries
 from shopseg.llm.mixing import mix
 from shopseg.llm.near_duplicates import link_near_duplicates
 from shopseg.llm.pages import extract_pages
@@ -32,6 +34,7 @@ SECRET_TRAINING_DOCUMENTS = 5_000
 #: Labelled documents that train the toxicity tagger, half of them toxic.
 TOXICITY_TRAINING_DOCUMENTS = 4_000
 TOKENIZER = "byte_bpe_50k.json"
+SECOND_TOKENIZER = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
@@ -126,3 +129,21 @@ def masked_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _mask(by: str) -> Callable[[Column], Column]:
     return lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end"), F.lit(by).alias("replacement"))
+
+
+def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from labelled documents without every fourth by a checksum of its id."""
+    docs = read_table(spark, data_dir, "documents")
+    apart = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    told = docs.select("doc_id", apart.alias("held_out"), classifying(dictionaries(docs.where(~apart), "text", "lang"))(F.col("text")).alias("told"))
+    return told.select("doc_id", "held_out", F.col("told.lang").alias("lang_pred"), F.col("told.score").alias("score"), F.col("told.sure").alias("sure"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of every document fit together, and how usual their links are in the corpus."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], SECOND_TOKENIZER), "rb") as file:
+        files = tokenizer(), file.read()
+    aligned = align(read_table(spark, data_dir, "documents"), "doc_id", "text", *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    counts = count_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "same", "links"), *files)
+    return counts.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -37,7 +37,7 @@ def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def _write_shard(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int, folder: str) -> Iterator[pa.RecordBatch]:
-    encoder, keys, lengths = shared_encoder(tokenizer), [], []
+    encoder, keys, lengths = shared_encoder(tokenizer, special=True), [], []
     end = np.array([end_id], encoder.dtype).tobytes()
     files, root = _open_folder(folder)
     files.create_dir(root)
@@ -110,7 +110,8 @@ class Shard:
 def write_token_files(docs: DataFrame, key: str, text: str, tokenizer: str, end_id: int, folder: str) -> DataFrame:
     """Encode the texts of ``docs``, each followed by ``end_id``, into shards in ``folder``, a new one.
 
-    ``tokenizer`` is the tokenizer file's contents.  Null texts are empty.
+    ``tokenizer`` is the tokenizer file's contents.  Null texts are empty; the
+    name of a special token in a text becomes that token.
     Documents without a key come first and are only reached by position;
     repeated keys keep all their documents.  Returns the shards in order
     (``SHARDS``), with ``start``, the ids in the shards before.

@@ -3,6 +3,8 @@
 import itertools
 import os
 import random
+import re
+import time
 import zlib
 
 import numpy as np
@@ -102,6 +104,17 @@ def test_recount_of_null_texts_and_edits(spark):
     assert sorted(r["n_after"] for r in recount(docs, "doc_id", "text", none, queries.tokenizer()).collect()) == [0, 3]
 
 
+def test_many_edits_of_one_long_piece(plain, spark):
+    words = ",".join(f"user{i}" for i in range(20_000))  # no white space at all
+    edits = [{"start": m.start(), "end": m.end(), "replacement": "<name>"} for m in re.finditer("user[0-9]*5", words)]
+    rows = [(1, words, edits), (2, "x" * 500_000, [{"start": i, "end": i + 1, "replacement": "y"} for i in range(0, 500_000, 500)])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, edits array<struct<start:int,end:int,replacement:string>>")
+    started = time.monotonic()
+    got = {r["doc_id"]: r["n_after"] for r in recount(docs, "doc_id", "text", F.col("edits"), queries.tokenizer()).collect()}
+    assert time.monotonic() - started < 60
+    assert got[1] == len(plain.encode(re.sub("user[0-9]*5", "<name>", words), add_special_tokens=False).ids)
+
+
 def test_all_personal_data_is_masked(spark, plain, tmp_path):
     rows = {  # all numbers and addresses are made up for the test
         "pay by card 4111 1111 1111 1111 now": "pay by card <card> now",
