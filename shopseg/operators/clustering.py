@@ -24,6 +24,7 @@ partitioning, and a draw is one grouped aggregate with a ``min_by``.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -35,7 +36,9 @@ from shopseg.sources.tables import materialize
 
 Centres = list[tuple[int, tuple[float, ...]]]
 
-#: Passes without a lower inertia after which a fit that still moves points is given up as an error.
+log = logging.getLogger(__name__)
+
+#: Passes without a lower inertia after which a fit ends though it still moves points.
 MOST_STALLED = 20
 
 
@@ -162,7 +165,7 @@ def lloyd(
     aggregates weights, coordinate sums, squared distances and the weight of
     moved points per (model, cluster).  A model stops when a pass moves no
     point, or after ``max_moves`` centre moves if that is given.  A model
-    whose inertia stops falling before its points rest raises an error.  With ``relocate_empty``,
+    whose inertia stops falling before its points rest ends there, not ``converged``.  With ``relocate_empty``,
     a cluster left without points at convergence is restarted at the point
     farthest from its centre, so a model keeps k non-empty clusters whenever
     there are at least k distinct points.
@@ -209,9 +212,10 @@ def lloyd(
             inertia = sum(s["sse"] for s in stats.values())
             st["stalled"] = 0 if inertia < st["least"] else st["stalled"] + 1
             st["least"] = min(inertia, st["least"])
-            if st["stalled"] > MOST_STALLED and not stable:
-                raise RuntimeError(f"k-means {key}: points still move, but inertia no longer falls")
-            if stable or max_moves is not None and st["moves"] >= max_moves:
+            given_up = st["stalled"] > MOST_STALLED and not stable
+            if given_up:  # rounding moves a point between centres that are equally near
+                log.warning("k-means %s: points still move, but inertia no longer falls", key)
+            if stable or given_up or max_moves is not None and st["moves"] >= max_moves:
                 empty = [cid for cid, _ in st["cur"] if cid not in stats]
                 if stable and relocate_empty and empty:
                     far = _farthest_point(points, features, st["cur"])
@@ -288,14 +292,16 @@ def fit_many(
     n_starts: int = 10,
     seed: int = 42,
 ) -> dict[tuple[int, int], KMeansModel]:
-    """Fit every (k, start) pair: k-means++ starts, then Lloyd to a fixed point with clusters in order.
+    """Fit every (k, start) pair: k-means++ starts, then Lloyd to a fixed point; the best start of each k has its clusters in order.
 
     ``points`` must be collapsed (see :func:`collapse_points`).  Keys of the
     result are ``(k, start)`` with start counted from 1.
     """
     specs = [((k, s), k, start_seed(seed, k, s)) for k in ks for s in range(1, n_starts + 1)]
     init = kmeans_pp_init(points, features, specs)
-    fitted = settle(points, features, lloyd(points, features, init))
+    fitted = lloyd(points, features, init)
+    best = [min((m.inertia, s, key) for key, m in fitted.items() for s in [key[1]] if key[0] == k)[2] for k in ks]
+    fitted |= settle(points, features, {key: fitted[key] for key in best})
     out = {}
     for (k, s), m in fitted.items():
         m.start = s

@@ -2,20 +2,18 @@
 
 A table is a folder holding immutable snapshot folders and a commit log::
 
-    <table>/_staging/          the attempt in progress (replaced by each attempt)
+    <table>/_staging/<id>/     an attempt in progress, in a folder of its own
     <table>/snapshots/<v>/     complete snapshots, published by one rename
     <table>/_commits/<v>       one empty marker file per published snapshot
 
 Readers resolve the latest commit record and read only that snapshot, so
 they see either the old contents or the new ones, never a partial write.
-A job stopped at any point can simply be run again: its unfinished attempt
-is overwritten by the next one, and a snapshot without a commit record is
-never read.  The rename is atomic on HDFS and local file systems.
+A job stopped at any point can simply be run again: its unfinished attempt,
+or a snapshot without a commit record, is never read.  The rename is atomic on HDFS and local file systems.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +47,7 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str |
 def latest_version(spark: SparkSession, table: str) -> str | None:
     """The newest committed snapshot of ``table``, or None before the first.
 
-    Versions sort by their time prefix, so the newest is the largest name.
+    Versions begin with their number, so the newest is the largest name.
     """
     fs, p = _fs(spark, f"{table}/_commits")
     if not fs.exists(p):
@@ -74,9 +72,11 @@ def replace_table(df: DataFrame, table: str, fmt: str = "parquet", **options) ->
     only then recorded by creating its commit marker.
     """
     spark = df.sparkSession
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-    staging = f"{table}/_staging"
+    attempt = uuid.uuid4().hex[:12]
+    staging = f"{table}/_staging/{attempt}"
     df.write.mode("overwrite").format(fmt).options(**options).save(staging)
+    latest = latest_version(spark, table)
+    version = f"{int(latest.split('-')[0]) + 1 if latest else 1:020d}-{attempt}"
     fs, src = _fs(spark, staging)
     _, dst = _fs(spark, f"{table}/snapshots/{version}")
     fs.mkdirs(dst.getParent())

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopseg.schemas import RFM_FEATURES
+from shopseg.sources import atomic
 
 
 @dataclass(frozen=True)
@@ -163,6 +165,26 @@ def read_saved(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
 
 
 def save_model(model: DataFrame, centroids: DataFrame, path: str) -> None:
-    """Append one model to the model tables at ``path`` (``models``, ``centroids``)."""
-    model.write.mode("append").parquet(f"{path}/models")
+    """Append one model to the model tables at ``path`` (``models``, ``centroids``).
+
+    The centres come first: until the model's own row is written, nobody looks for them.
+    """
     centroids.write.mode("append").parquet(f"{path}/centroids")
+    model.write.mode("append").parquet(f"{path}/models")
+
+
+def replace_model_set(spark: SparkSession, models: list[tuple], path: str) -> None:
+    """Replace all models at ``path`` at once; each of ``models`` has the arguments of :func:`model_tables`.
+
+    A model's row holds its centres, so readers see whole models of one run only.
+    """
+    tables = [model_tables(spark, *model) for model in models]
+    rows, centres = (reduce(DataFrame.unionByName, part) for part in zip(*tables))
+    nested = centres.groupBy("model_id").agg(F.collect_list(F.struct("cluster", *RFM_FEATURES)).alias("centres"))
+    atomic.replace_table(rows.join(nested, "model_id").coalesce(1), path)  # a row for each k
+
+
+def read_model_set(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The model and centre tables that :func:`replace_model_set` wrote at ``path``."""
+    stored = atomic.read_current(spark, path)
+    return stored.drop("centres"), stored.select("model_id", F.inline("centres"))
