@@ -58,11 +58,14 @@ def windows(words: Column, size: Column) -> Column:
 def find_benchmark_items(docs: DataFrame, key: str, text: str, items: DataFrame, item: str, item_text: str) -> DataFrame:
     """The questions that each row of ``docs`` contains.
 
-    Returns the key, ``content`` (a digest of the document's text), ``item``,
-    ``covered`` (share of the question's windows found), ``n_slots`` and
+    Returns a row for each place where one begins: the key, ``content`` (a
+    digest of the document's text), ``item``, ``at`` (the number of the
+    document's word where it begins, or would), ``covered`` (share of the
+    question's windows found there, each counted once), ``n_slots`` and
     ``n_changed`` (distinct slot values, and those replaced by others).
     Clean documents have no row, nor have null texts.  Repeated rows are
-    reported once, and repeated questions each on their own.
+    reported once, and repeated questions each on their own.  A question of
+    nothing but numbers and names is never found.
     """
     questions = materialize(
         items.where(F.col(item_text).isNotNull())
@@ -72,29 +75,37 @@ def find_benchmark_items(docs: DataFrame, key: str, text: str, items: DataFrame,
     )
     short = F.size("template").between(WINDOW, 3 * WINDOW - 1)
     size = F.when(short, SHORT).otherwise(WINDOW)
-    asked = questions.select(
-        "question", F.posexplode(windows(F.col("template"), size)).alias("place", "window"),
-        F.greatest(F.size("template") - size + 1, F.lit(1)).alias("windows"), short.alias("short"),
+    # Windows of nothing but placeholders, such as rows of figures, say nothing of a question.
+    worded = F.transform("template", lambda word: (~word.rlike(_SLOTS)).cast("int"))
+    places = F.filter(
+        F.sequence(F.lit(0), F.greatest(F.size("template") - size, F.lit(0))), lambda i: F.array_max(F.slice(worded, i + 1, size)) == 1
     )
+    asked = questions.select("question", short.alias("short"), places.alias("places"), windows(F.col("template"), size).alias("hashes"))
+    asked = asked.select("question", "short", F.size("places").alias("windows"), "hashes", F.explode("places").alias("place"))
+    asked = asked.select("question", "short", "windows", "place", F.get("hashes", F.col("place")).alias("window"))
     asked = materialize(asked, "question-windows")  # as a table its size is known, and only a small one is broadcast
 
     contents = docs.select(F.md5(text).alias("content"), template_words(text).alias("template"))
     sized = contents.withColumn("size", F.explode(F.array(F.lit(WINDOW), F.lit(SHORT))))
     found = sized.select("content", F.posexplode(windows(F.col("template"), F.col("size"))).alias("at", "window")).join(asked, "window")
-    runs = (
-        found.groupBy("content", "question", (F.col("at") - F.col("place")).alias("shift"))
-        .agg(F.countDistinct("place").alias("n"), F.first("windows").alias("windows"), F.first("short").alias("short"))
+    runs = found.groupBy("content", "question", (F.col("at") - F.col("place")).alias("shift")).agg(
+        F.collect_set("place").alias("places"), F.first("windows").alias("windows"), F.first("short").alias("short")
     )
-    near = F.filter("parts", lambda p: F.abs(p["shift"] - F.col("shift")) <= DRIFT)
+    # An occurrence may have words added or left out, which shifts its parts.  Shifts are dealt into overlapping
+    # stretches, each shift into two, so narrow that two occurrences never share one.
+    width = F.greatest(F.lit(DRIFT + 1), F.when(F.col("short"), 0).otherwise(F.floor(F.col("windows") / 2)))
+    stretches = runs.withColumn("stretch", F.explode(F.array(F.floor(F.col("shift") / width), F.floor(F.col("shift") / width) + 1)))
     covered = (
-        runs.groupBy("content", "question")
+        stretches.groupBy("content", "question", "stretch")
         .agg(
-            F.sum("n").alias("n"), F.max_by("shift", "n").alias("shift"), F.first("windows").alias("windows"), F.first("short").alias("short"),
-            F.collect_list(F.when(F.col("short"), F.struct("shift", "n"))).alias("parts"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n"),
+            F.max_by("shift", F.struct(F.size("places"), -F.col("shift"))).alias("shift"), F.first("windows").alias("windows"), F.first("short").alias("short"),
         )
-        .withColumn("n", F.when(F.col("short"), F.aggregate(near, F.lit(0).cast("long"), lambda n, p: n + p["n"])).otherwise(F.col("n")))
+        .groupBy("content", "question", "shift")
+        .agg(F.max("n").alias("n"), F.count("*").alias("stretches"), F.first("windows").alias("windows"), F.first("short").alias("short"))
+        .where("stretches = 2")  # the best shift around
         .where(~F.col("short") | (F.col("n") > WINDOW - SHORT))  # as many words as a long window has
-        .withColumn("covered", F.least(F.col("n") / F.col("windows"), F.lit(1.0)))
+        .withColumn("covered", F.col("n") / F.col("windows"))
         .where(F.col("covered") >= LEAST_COVERED)
     )
     covered = materialize(covered.select("content", "question", "shift", "covered"), "covered-questions")
@@ -113,7 +124,7 @@ def find_benchmark_items(docs: DataFrame, key: str, text: str, items: DataFrame,
     slots = compared.withColumn("pairs", F.array_distinct(F.array_compact(in_both)))
     old = F.array_distinct(F.transform("pairs", lambda p: p["old"]))
     judged = slots.select(
-        key, "content", "item", "covered", F.size(old).alias("n_slots"),
+        key, "content", "item", F.col("shift").alias("at"), "covered", F.size(old).alias("n_slots"),
         F.size(F.filter("pairs", lambda p: p["old"] != p["new"])).alias("n_changed"), F.size("pairs").alias("n_pairs"),
     )
     consistent = F.col("n_slots") >= LEAST_CONSISTENT * F.col("n_pairs")

@@ -52,9 +52,14 @@ def source_targets(sources: DataFrame, share: float, most: float) -> DataFrame:
     )
 
 
-def copies(rate: Column, key: Column, seed: int = 0) -> Column:
+def draw(key: str, text: str, seed: int = 0) -> Column:
+    """A number from 0 to 1 for each row, by its key and text.  Rows without a key are told apart by their order."""
+    order = F.when(F.col(key).isNull(), F.monotonically_increasing_id())
+    return F.pmod(F.xxhash64(F.lit(seed), key, text, order), F.lit(1 << 52)) / float(1 << 52)
+
+
+def copies(rate: Column, drawn: Column) -> Column:
     """How often a document is taken: floor(``rate``), plus one with the probability of the rest."""
-    drawn = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 52)) / float(1 << 52)
     return (F.floor(rate) + (drawn < rate - F.floor(rate)).cast("long")).cast("long")
 
 
@@ -63,14 +68,14 @@ def mix(docs: DataFrame, key: str, text: str, source: str, weights: tuple[int, .
 
     Returns the key, ``size`` (words), ``source``, ``source_size``,
     ``target`` and ``copies``.  Rows without a source form one source;
-    repeated keys are drawn alike; null texts have the size 0.
+    rows with equal keys and texts are drawn alike; null texts have the size 0.
     """
-    sized = materialize(docs.select(F.col(key), F.col(source).alias("source"), word_count(text).alias("size")), "sizes")
+    sized = materialize(docs.select(F.col(key), F.col(source).alias("source"), word_count(text).alias("size"), draw(key, text).alias("drawn")), "sizes")
     sources = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
     sources = materialize(cyclic_weights(sources, weights), "source-weights")
     targets = materialize(source_targets(sources, share, most), "source-targets").withColumnRenamed("source", "of")
     return sized.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(
-        key, "size", "source", "source_size", "target", copies(F.col("rate"), F.col(key)).alias("copies")
+        key, "size", "source", "source_size", "target", copies(F.col("rate"), F.col("drawn")).alias("copies")
     )
 
 
@@ -82,9 +87,9 @@ def mixed_documents(docs: DataFrame, key: str, text: str, source: str, weights:
         .select(F.col("source").alias("__of"), F.when(F.col("size") > 0, F.col("target") / F.col("size")).otherwise(0.0).alias("__rate")),
         "mix-rates",
     )
-    taken = F.array_repeat(F.lit(0), copies(F.col("__rate"), F.col(key)).cast("int"))
+    taken = F.array_repeat(F.lit(0), copies(F.col("__rate"), F.col("__drawn")).cast("int"))
     return (
-        docs.join(rates, F.col(source).eqNullSafe(F.col("__of")))
+        docs.withColumn("__drawn", draw(key, text)).join(rates, F.col(source).eqNullSafe(F.col("__of")))
         .withColumn("__copy", F.explode(taken))
         .select(*docs.columns)
     )

@@ -141,6 +141,15 @@ def test_mix_reaches_capped_targets(spark):
     assert mixing.mix(docs.limit(0), "doc_id", "text", "source", (3, 1, 2), 1.5, 2.0).count() == 0
 
 
+def test_rows_without_keys_reach_their_share(spark):
+    rows = [(None, "four words of text", s) for s in "ab" for _ in range(2000)] + [(7, f"two {i}", "c") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mix(docs, "doc_id", "text", "source", (3, 1, 2), 0.5, 2.0).toPandas()
+    taken = (got["copies"] * got["size"]).groupby(got["source"]).sum()
+    targets = got.groupby("source").target.first()
+    assert (abs(taken - targets) <= 0.15 * targets).all()
+
+
 def test_quality_statistics_and_hosts(spark):
     assert quality.statistics(None) == (0, 0, 0, 0, 0)
     assert quality.statistics("a b c a b c\n#x\n\n#x\n é") == (9, 11, 2, 1, 6)
@@ -195,6 +204,23 @@ def test_questions_with_new_values_are_found(spark):
     assert decontamination.drop_contaminated(docs, "doc_id", "text", items, "item_id", "text").count() == 4
 
 
+def test_repeated_phrases_are_no_question(spark):
+    rng = random.Random(8)
+    question, other = made(rng, 35), f"Anna pays 12 coins for {made(rng, 20)} and 30 more"
+    phrase = " ".join(question.split()[5:15])
+    texts = [
+        " and so on ".join([phrase] * 15), f"{other} {other.replace('12', '15')}", "1 2 3 4 5 6 7 8 9 10 11 12 " * 50,
+        f"{made(rng, 40)} {question} {made(rng, 9)} {question}",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([("q", question), ("o", other), ("n", "1 2 3 4 5 6 7 8 9")], "item_id string, text string")
+    found = decontamination.find_benchmark_items(docs, "doc_id", "text", items, "item_id", "text").collect()
+    length = len(other.split())
+    assert sorted((r["doc_id"], r["item"], r["at"], r["n_changed"]) for r in found) == [
+        (1, "o", 0, 0), (1, "o", length, 1), (3, "q", 40, 0), (3, "q", 84, 0)
+    ]
+
+
 def test_short_questions_are_found_with_a_changed_word(spark):
     question = "the old farmer sells fresh apples for 12 coins at the market near our town"
     words, filler = question.split(), " so we went on and talked about other things "
