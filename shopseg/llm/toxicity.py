@@ -30,8 +30,10 @@ BEGINNINGS, ENDS = (3, 4, 5, 6), (4, 6)
 #: Toxic documents that a mark must explain beyond earlier marks, and its least share of toxic documents.
 LEAST_EXPLAINED, LEAST_SHARE = 3, 0.9
 PASSES, RATE, DECAY = 60, 0.5, 1e-5
-#: Documents tagged together.
-TOGETHER = 500
+#: Documents tagged together, and characters after which the rest is left to the next batch.
+TOGETHER, CHARACTERS = 500, 2_000_000
+#: Words whose scores a task remembers.
+REMEMBERED = 200_000
 
 
 def hashes(word: str) -> tuple[int, ...]:
@@ -137,6 +139,19 @@ def train(texts: list[str], toxic: list[bool]) -> Tagger:
     return Tagger(weights, start, moves)
 
 
+def together(texts: list[str]) -> Iterator[list[str]]:
+    """Parts of ``texts`` that need a bounded amount of memory; a longer text is alone."""
+    part, size = [], 0
+    for text in texts:
+        if part and (len(part) == TOGETHER or size + len(text) > CHARACTERS):
+            yield part
+            part, size = [], 0
+        part.append(text)
+        size += len(text)
+    if part:
+        yield part
+
+
 def tagging(tagger: Tagger) -> Callable[[Column], Column]:
     """A function of a text column that returns a struct of ``score`` and ``spans`` (start and end of toxic words).
 
@@ -146,7 +161,7 @@ def tagging(tagger: Tagger) -> Callable[[Column], Column]:
     known: dict[str, float] = {}
 
     def learn(word: str) -> float:
-        if len(known) >= 500_000:
+        if len(known) >= REMEMBERED:
             known.clear()
         known[word] = value = tagger.score(word)
         return value
@@ -168,7 +183,7 @@ def tagging(tagger: Tagger) -> Callable[[Column], Column]:
     def run(batches: Iterable[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = ["" if t is None else t for t in batch]
-            rows = [row for at in range(0, len(texts), TOGETHER) for row in tagged(texts[at : at + TOGETHER])]
+            rows = [row for part in together(texts) for row in tagged(part)]
             yield pd.DataFrame(rows, columns=["score", "spans"])
 
     run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}

@@ -191,6 +191,30 @@ def test_articles_stay_whole():
     assert pages.main_text("<article><a href=x>Other page</a></article><div>Text</div>") == "Text"
 
 
+def test_articles_are_found_in_odd_surroundings():
+    body = "".join(f"<p>Line {i} of the article that the page is about" for i in range(9))
+    text = "\n".join(f"Line {i} of the article that the page is about" for i in range(9))
+    article, teaser = f"<article>{body}</article>", "<article><h2>Other</h2><p>More to read</article>"
+    links = "".join(f"<li><a href=x>Link {i}</a>" for i in range(5))
+    half, second = body[: body.index("<p>Line 5")], body[body.index("<p>Line 5") :]
+    pages_of = {
+        "form around": f"<form><nav>{links}</nav>{article}</form>", "form around text": f"<form>{body}</form><footer>End</footer>",
+        "layout": f'<div class="layout-sidebar">{article}<aside>{links}</aside></div>', "side": f'<div class="sidebar-right"><div>{body}</div></div>',
+        "no head end": f"<html><head><title>T</title><p>{body[3:]}", "teaser below": f"<div>{body}</div>{teaser}", "teasers": article + teaser * 3,
+        "link box": f"{half}<ul>{links}</ul>{second}", "comments": f'{article}<section id="comments">{"<article><p>I think so too</article>" * 90}</section>',
+    }
+    assert {name: pages.main_text(html) for name, html in pages_of.items()} == dict.fromkeys(pages_of, text)
+    parts = '<h2 id="related-work">Related work</h2><section id="alert-fatigue"><p>Alerts tire</section>'
+    assert pages.main_text(f"<article>{body}{parts}</article>") == f"{text}\nRelated work\nAlerts tire"
+
+
+def test_broken_pages_take_seconds():
+    started = time.monotonic()
+    for part in ("<a ", '<a b="', "<a b='c\" ", "<", "<!--", "<p", "<div class=ad>", "</p", "<![", "&", "<nav>x"):
+        pages.main_text(part * (1_000_000 // len(part)))
+    assert time.monotonic() - started < 120
+
+
 def test_questions_with_new_values_are_found(spark):
     question = "Anna buys 12 apples for 3 kg of flour and then Anna sells 12 pears at the old market in town"
     texts = [
