@@ -6,11 +6,10 @@ silhouette, and it matters: most users never buy, so they all share one
 point.
 
 Many models are trained at once.  A sweep over k = 2..10 with ten starts is
-90 models; each Lloyd iteration evaluates every point against the centres
-of every still-running model inside one projection (the centres are
-literals, so there is no join), explodes one row per (point, model), and
-aggregates per (model, cluster) with map-side partial sums.  Only the
-centres, at most ``sum(k)`` rows, come back to the driver.  A model stops
+90 models; each Lloyd iteration compares every point with the centres of
+every still-running model, in NumPy over the partition's own points, and
+emits one row of sums per (partition, model, cluster).  Only the centres, at
+most ``sum(k)`` rows, come back to the driver.  A model stops
 when an assignment pass moves no point, so every result is a true fixed
 point: each point is nearest its own centre and each centre is the mean of
 its points.
@@ -25,9 +24,11 @@ partitioning, and a draw is one grouped aggregate with a ``min_by``.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -151,6 +152,38 @@ def _farthest_point(points: DataFrame, features: Sequence[str], centres: Centres
     return tuple(float(row[f]) for f in features)
 
 
+def _sums(dims: int) -> list[str]:
+    """What a pass adds up for each cluster: weight, coordinates, squared distances, and the weight of points that moved."""
+    return ["w", *[f"s{j}" for j in range(dims)], "sse", "moved"]
+
+
+def _partial_sums(dims: int, models: Sequence[tuple[int, Centres, Centres | None]]):
+    """Sums for each cluster of each model (its number, its centres, and those before) over one partition of weighted points."""
+    arrays = [(m, *(np.array([x for _, x in sorted(cs)]) if cs else None for cs in (now, before))) for m, now, before in models]
+    ids = {m: [cid for cid, _ in sorted(now)] for m, now, _ in models}
+
+    def nearest(columns: list[np.ndarray], centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        squared = sum((columns[j][:, None] - centres[:, j]) ** 2 for j in range(dims))
+        at = squared.argmin(1)  # ties go to the lower id
+        return at, squared[np.arange(len(at)), at]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {m: np.zeros((len(ids[m]), dims + 3)) for m in ids}
+        for batch in batches:
+            w, *columns = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            for m, now, before in arrays:
+                at, squared = nearest(columns, now)
+                moved = w if before is None else w * (nearest(columns, before)[0] != at)
+                for i, values in enumerate([w, *(w * x for x in columns), w * squared, moved]):
+                    totals[m][:, i] += np.bincount(at, values, len(now))
+        rows = [(m, cid, *sums) for m, total in totals.items() for cid, sums in zip(ids[m], total.tolist()) if sums[0] > 0]
+        columns = list(zip(*rows)) or [()] * (dims + 5)
+        kinds = [pa.int32(), pa.int32(), *[pa.float64()] * (dims + 3)]
+        yield pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, kinds)], ["m", "c", *_sums(dims)])
+
+    return run
+
+
 def lloyd(
     points: DataFrame,
     features: Sequence[str],
@@ -181,21 +214,9 @@ def lloyd(
             done[key] = KMeansModel(key=key, k=0, centres=[], sizes={}, inertia=0.0, moves=0, converged=True)
     while len(done) < len(keys):
         running = [key for key in keys if key not in done]
-        sets = centre_sets_json([(index[key], state[key]["cur"], state[key]["prev"] or []) for key in running])
-        rows = points.select("w", *feats, F.inline(nearest_per_model(features, sets))).select(
-            "w",
-            *feats,
-            "m",
-            F.col("now.c").alias("c"),
-            F.col("now.d2").alias("d2"),
-            (~F.col("before.c").eqNullSafe(F.col("now.c"))).alias("moved"),
-        )
-        agg = rows.groupBy("m", "c").agg(
-            F.sum("w").alias("w"),
-            *[F.sum(F.col("w") * F.col(f)).alias(f"s{j}") for j, f in enumerate(features)],
-            F.sum(F.col("w") * F.col("d2")).alias("sse"),
-            F.sum(F.when(F.col("moved"), F.col("w")).otherwise(F.lit(0.0))).alias("moved"),
-        )
+        now = [(index[key], state[key]["cur"], state[key]["prev"]) for key in running]
+        partial = points.select("w", *feats).mapInArrow(_partial_sums(dims, now), f"m int, c int, {', '.join(f'{name} double' for name in _sums(dims))}")
+        agg = partial.groupBy("m", "c").agg(*[F.sum(name).alias(name) for name in _sums(dims)])
         per_model: dict[object, dict[int, dict]] = {key: {} for key in running}
         for r in agg.collect():
             per_model[keys[r["m"]]][r["c"]] = {
