@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopseg.llm.spans import let, listing, outside, with_spans
+from shopseg.llm.spans import listing, outside, with_spans
 
 _LOCAL = r"[A-Za-z0-9._%+-]"
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -39,9 +39,10 @@ DOUBTFUL = {
     "local_phone": r"(?<![0-9+])\(?0[0-9]{1,4}\)?[\x20./-]?[0-9](?:[\x20./-]?[0-9]){4,10}+(?![0-9])",
 }
 SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.8, "local_phone": 0.3}
+#: Beginnings of words near a span: "tel" says something, "hotel" doesn't.
 RAISING = {
     "email": "mail|contact|write",
-    "ip": r"\bip\b|address|host|server",
+    "ip": r"ip\b|address|host|server",
     "card": "card|visa|credit|pay",
     "phone": "phone|call|tel|mobile|fax",
     "iban": "iban|account|bank|transfer",
@@ -52,6 +53,10 @@ STEP = 0.3
 LEAST_SCORE = 0.5
 
 
+def _begins(words: str) -> str:
+    return rf"(?<!\p{{L}})(?:{words})"
+
+
 def passes_luhn(value: Column) -> Column:
     """Whether the digits of ``value`` have a valid Luhn checksum."""
     digits = F.split(F.reverse(F.regexp_replace(value, "[^0-9]", "")), "")
@@ -89,8 +94,8 @@ def _score(kind: str, before: Column) -> Column:
     near = F.lower(before)
     return (
         F.lit(SCORES[kind])
-        + F.when(near.rlike(RAISING[kind]), STEP).otherwise(0.0)
-        - F.when(near.rlike(LOWERING), STEP).otherwise(0.0)
+        + F.when(near.rlike(_begins(RAISING[kind])), STEP).otherwise(0.0)
+        - F.when(near.rlike(_begins(LOWERING)), STEP).otherwise(0.0)
     )
 
 

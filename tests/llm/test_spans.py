@@ -108,6 +108,13 @@ def test_checksum_and_context_decide_doubtful_numbers(spark):
     assert {r["doc_id"]: (len(r["iban"]), len(r["local_phone"])) for r in found.collect()} == {0: (1, 0), 1: (0, 0), 2: (0, 1), 3: (0, 0)}
 
 
+def test_context_words_begin_where_words_do(spark):
+    texts = {"hotel room 0123 456789": 0, "recalled part 0123 456789": 0, "Telephone 0123 456789": 1, "please call 0123 456789": 1}  # made-up numbers
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: len(r["local_phone"]) for r in personal_data.find_personal_data(docs, "doc_id", "text").collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
 def test_account_numbers_end_where_their_country_says(spark):
     number = "DE89 3704 0044 0532 0130 00"
     after = ["", " Thanks", " BIC COBADEFF", " 1234 5678", " GB82 WEST 1234 5698 7654 32", ", NO93 8601 1117 947 A", "X"]
