@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 from shopseg.sources.tables import materialize
 
 
-def monthly_features(filtered: DataFrame) -> DataFrame:
-    """``month`` (its first day), ``user_id``, ``recency``, ``frequency`` and ``monetary`` at each month's end.
+def monthly_purchases(filtered: DataFrame) -> DataFrame:
+    """What each user bought in each month with an event of theirs: ``frequency``, ``monetary`` and ``last_purchase_date``.
 
-    ``filtered`` holds valid events; those without an ``event_date`` are left
-    out.  Each month with an event has a row for every user seen so far.
-    Recency counts from the latest purchase day up to then, and is null
-    without purchases.
+    ``filtered`` holds valid events; those without an ``event_date`` are left out.
+    The result is stored, so that the events are read once.
     """
     bought = F.col("event_type") == "purchase"
     monthly = filtered.where(F.col("event_date").isNotNull()).groupBy("user_id", F.trunc("event_date", "month").alias("month")).agg(
@@ -27,7 +25,16 @@ def monthly_features(filtered: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(bought, F.col("price"))), F.lit(0.0)).alias("monetary"),
         F.max(F.when(bought, F.col("event_date"))).alias("last_purchase_date"),
     )
-    monthly = materialize(monthly, "monthly-purchases")
+    return materialize(monthly, "monthly-purchases")
+
+
+def monthly_features(monthly: DataFrame) -> DataFrame:
+    """``month`` (its first day), ``user_id``, ``recency``, ``frequency`` and ``monetary`` at each month's end.
+
+    ``monthly`` comes from :func:`monthly_purchases`.  Each month with an
+    event has a row for every user seen so far.  Recency counts from the
+    latest purchase day up to then, and is null without purchases.
+    """
     # A row for each calendar month.
     months = monthly.groupBy("month").agg(F.max("last_purchase_date").alias("last"))
     so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)

@@ -413,6 +413,20 @@ SELECT m.model_id, m.model_name, m.k, COALESCE(c.n, 0) AS n_centroids,
 FROM segment_models m LEFT JOIN c ON m.model_id = c.model_id"""
 
 
+#: Products put in the cart and not bought since.
+ABANDONED_CARTS_SQL = f"""
+    WITH e AS (
+        SELECT * FROM ({_filtered("shop_events")}) f WHERE event_date IS NOT NULL AND product_id <> 'unknown'
+    ), carts AS (
+        SELECT *, max(event_date) OVER (PARTITION BY user_id, product_id) AS latest FROM e WHERE event_type = 'cart'
+    )
+    SELECT c.user_id, c.product_id, s.cluster AS client_class, c.event_date AS cart_date, c.price
+    FROM carts c JOIN ({NEAREST_CENTROID_ASSIGNMENT_SQL}) s USING (user_id)
+    WHERE c.event_date = c.latest AND NOT EXISTS (
+        SELECT 1 FROM e b WHERE b.event_type = 'purchase' AND b.user_id = c.user_id
+                            AND b.product_id = c.product_id AND b.event_date >= c.event_date)"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name to reference SQL text."""
     return {
@@ -461,5 +475,6 @@ def reference_sql() -> dict[str, str]:
         "new_client_segment_mix": NEW_CLIENT_SEGMENT_MIX_SQL,
         "segment_transitions": SEGMENT_TRANSITIONS_SQL,
         "exact_silhouette": EXACT_SILHOUETTE_SQL,
+        "abandoned_carts": ABANDONED_CARTS_SQL,
         "fixed_model_elbow_scores": FIXED_MODEL_ELBOW_SCORES_SQL,
     }

@@ -292,6 +292,50 @@ def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def best_numbering(shared: dict[tuple[int, int], int], old: Sequence[int], new: Sequence[int]) -> dict[int, int]:
+    """A different old id for each new cluster, so that as many users as possible keep their class.
+
+    ``shared`` counts users by (old id, new id).  Clusters are numbered one
+    after the other; of all numberings that use up the same old ids only the
+    best goes on, which takes 2 ** clusters steps.
+    """
+    best: dict[frozenset, tuple[int, dict[int, int]]] = {frozenset(): (0, {})}
+    for cluster in new:
+        longer: dict[frozenset, tuple[int, dict[int, int]]] = {}
+        for used, (kept, numbers) in best.items():
+            for number in old:
+                if number in used:
+                    continue
+                total = kept + shared.get((number, cluster), 0)
+                if total > longer.get(used | {number}, (-1,))[0]:
+                    longer[used | {number}] = (total, numbers | {cluster: number})
+        best = longer
+    return max(best.values(), key=lambda found: found[0])[1]
+
+
+def retrain_with_stable_numbers(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Retrain the k = 5 model on all shop users while segments keep their numbers, and save it in the folder ``out``.
+
+    Returns every user's class under the saved model and under the new one.
+    """
+    saved = scoring.scoring_model(spark, data_dir)
+    up, fitted = _fit_k5_all_users(spark, data_dir)
+    fresh = clustering.best_of(fitted, 5)
+    labelled = clustering.with_labels(up.points, RFM_FEATURES, {"saved": list(saved.centres), "fresh": list(fresh.centres)})
+    # At most a row for each pair of clusters.
+    shared = {(r[0], r[1]): r[2] for r in labelled.groupBy("cluster_saved", "cluster_fresh").count().collect()}
+    numbers = best_numbering(shared, [cid for cid, _ in saved.centres], [cid for cid, _ in fresh.centres])
+    centres = sorted((numbers[cid], c) for cid, c in fresh.centres)
+    save_model(*model_tables(spark, new_model_id(), scoring.SCORING_MODEL, centres, up.means, up.stds, up.anchor, dt.datetime.now()), out)
+    renumbered = F.element_at(F.lit([numbers.get(i, -1) for i in range(max(numbers, default=0) + 1)]), F.col("cluster_fresh") + 1)
+    return labelled.select("user_id", F.col("cluster_saved").alias("previous_class"), renumbered.cast("int").alias("client_class"))
+
+
+def stable_segment_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's old and new class after a retraining that keeps the segments' numbers."""
+    return retrain_with_stable_numbers(spark, data_dir, run_dir(spark, "stable_segment_retrain"))
+
+
 def kmeans_restart_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Converged inertia of each of the ten k = 5 starts."""
     _, fitted = _fit_k5_all_users(spark, data_dir)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shopseg.plans import etl, reports, scoring
+from shopseg.plans import etl, reports, scoring, segments
 from shopseg.plans.reference_sql import reference_sql
 from tests.compare import duck, rows_equal
 
@@ -49,6 +49,7 @@ JOBS = {
     "segment_transitions": reports.segment_transitions,
     "exact_silhouette": reports.exact_silhouette,
     "fixed_model_elbow_scores": reports.fixed_model_elbow_scores,
+    "abandoned_carts": segments.abandoned_carts,
 }
 
 # The tables with nulls, repeated rows and repeated keys exercise every cleaning rule.
@@ -64,6 +65,7 @@ ODD_JOBS = [
     "new_client_scoring",
     "nearest_centroid_assignment",
     "exact_silhouette",
+    "abandoned_carts",
 ]
 
 
