@@ -2,8 +2,8 @@
 
 Every kind has a pattern, a validator (digit counts, value ranges, the Luhn
 and mod-97 checksums) and a starting score.  Words such as "phone" or
-"account" shortly before a span raise its score, words such as "order"
-lower it.  Kinds in a format of their own are kept whatever their score;
+"account" shortly before a span, or after it in the same clause, raise its
+score; words such as "order" before it lower it.  Kinds in a format of their own are kept whatever their score;
 the others need ``LEAST_SCORE``.  Everything runs as built-in functions.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopseg.llm.spans import listing, outside, with_spans
+from shopseg.llm.spans import in_order, listing, outside, with_spans
 
 _LOCAL = r"[A-Za-z0-9._%+-]"
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -90,13 +90,12 @@ VALIDATORS = {
 }
 
 
-def _score(kind: str, before: Column) -> Column:
-    near = F.lower(before)
-    return (
-        F.lit(SCORES[kind])
-        + F.when(near.rlike(_begins(RAISING[kind])), STEP).otherwise(0.0)
-        - F.when(near.rlike(_begins(LOWERING)), STEP).otherwise(0.0)
-    )
+def _score(kind: str, before: Column, after: Column) -> Column:
+    raising = _begins(RAISING[kind])
+    raised = F.lower(before).rlike(raising) | F.lower(after).rlike(rf"^[^.,;:!?\n]*?{raising}")
+    lowered = F.lower(before).rlike(_begins(LOWERING))
+    score = F.lit(SCORES[kind]) + F.when(raised, STEP).otherwise(0.0) - F.when(lowered, STEP).otherwise(0.0)
+    return F.round(F.least(score, F.lit(1.0)), 2)
 
 
 def find_personal_data(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -114,24 +113,27 @@ def find_personal_data(docs: DataFrame, key: str, text: str) -> DataFrame:
         return F.transform(
             valid,
             lambda s: F.struct(
-                s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), _score(kind, s["before"]).alias("score")
+                s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
+                _score(kind, s["before"], s["after"]).alias("score"),
             ),
         )
 
     scored = found.select(key, *(confirmed(k).alias(k) for k in SCORES))
-    surer = {"iban": F.concat(*FORMATS), "local_phone": F.concat(*FORMATS, "iban")}
+    surer = {"iban": FORMATS, "local_phone": [*FORMATS, "iban"]}
     return scored.select(
         key,
         *FORMATS,
-        *(F.filter(outside(F.col(k), taken), lambda s: s["score"] >= LEAST_SCORE).alias(k) for k, taken in surer.items()),
+        *(F.filter(outside(F.col(k), *taken), lambda s: s["score"] >= LEAST_SCORE).alias(k) for k, taken in surer.items()),
     )
 
 
 def personal_data_report(found: DataFrame, key: str) -> DataFrame:
-    """Counts per format, a digest of the spans in fixed formats, and all spans as text."""
+    """Counts per format, a digest of the spans in fixed formats, all spans as text, and their scores in the same order."""
+    kinds = [*FORMATS, *DOUBTFUL]
     return found.select(
         key,
         *(F.size(k).cast("long").alias(f"n_{k}") for k in FORMATS),
         F.sha2(listing([*FORMATS]), 256).alias("base_sha256"),
-        listing([*FORMATS, *DOUBTFUL]).alias("spans"),
+        listing(kinds).alias("spans"),
+        F.array_join(F.transform(in_order(kinds, "score"), lambda s: s["score"].cast("string")), ",").alias("scores"),
     )

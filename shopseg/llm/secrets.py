@@ -31,20 +31,38 @@ BACKOFF = 5.0
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 
 
+#: What joins the parts of ordinary names, paths, numbers and dividing lines.
+JOINTS = ("_", "-", "/", "", "---", "===", "___", "+")
+
+
+def _names(word: Column, place: Column) -> Column:
+    """An ordinary string made of ``word`` and numbers, as in file names, dates, order numbers and identifiers."""
+    joint = F.element_at(F.lit(list(JOINTS)), (place % len(JOINTS) + 1).cast("int"))
+    digits = F.lpad(F.abs(F.xxhash64(word) % 10**18).cast("string"), 18, "0")
+    cased = F.when(place % 3 == 0, F.upper(word)).when(place % 3 == 1, F.initcap(word)).otherwise(F.lower(word))
+    return F.call_function("concat_ws", joint, cased, F.substring(digits, 1, 4), F.substring(digits, 5, 2), F.lower(word), cased, F.substring(digits, 7, 12))
+
+
 def labelled_samples(docs: DataFrame, text: str) -> DataFrame:
-    """Strings to train on, from texts: values in known formats are random, plain words ordinary.
+    """Strings to train on, from texts.
 
-    Returns ``value`` and ``random`` (boolean).
+    Random are values in known formats and digests of the texts.  Ordinary are
+    the texts' words, and names made of them and of numbers.  Returns
+    ``value`` and ``random`` (boolean).
     """
-    found = with_spans(docs.select(F.col(text).alias("text")), "text", FORMATS)
+    texts = docs.select(F.col(text).alias("text"))
+    found = with_spans(texts, "text", FORMATS)
+    digest = F.sha2("text", 512)
     known = F.concat(
         F.transform("assign", lambda s: F.regexp_extract(s["value"], ASSIGNMENT, 1)),
         F.transform("access", lambda s: s["value"]),
         F.transform("hex", lambda s: s["value"]),
+        F.array(digest, F.regexp_replace(F.base64(F.unhex(digest)), "[=\\s]", "")),
     )
     random = found.select(F.explode(known).alias("value"), F.lit(True).alias("random")).where(F.length("value") >= 16)
     words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z_-]{6,}+(?![0-9+/=])"), F.lit(0))
-    return random.unionByName(docs.select(F.col(text).alias("text")).select(F.explode(words).alias("value"), F.lit(False).alias("random")))
+    ordinary = texts.select(F.explode(F.concat(words, F.transform(words, _names))).alias("value"), F.lit(False).alias("random"))
+    return random.unionByName(ordinary)
 
 
 def train(samples: DataFrame) -> list[float]:
@@ -112,7 +130,7 @@ def find_secrets(docs: DataFrame, key: str, text: str, model: list[float], thres
     found = with_spans(rows, "__text", {**FORMATS, "random": CANDIDATE})
     long_enough = F.filter("assign", lambda s: F.length(F.regexp_extract(s["value"], ASSIGNMENT, 1)) >= LEAST_ASSIGNED)
     new = F.filter(
-        outside(F.col("random"), F.concat("assign", "access", "hex")), lambda s: randomness(s["value"], model) > threshold
+        outside(F.col("random"), *FORMATS), lambda s: randomness(s["value"], model) > threshold
     )
     return found.withColumn("assign", long_enough).select(
         key, *FORMATS, F.when(F.size("random") > 0, new).otherwise(F.col("random")).alias("random")

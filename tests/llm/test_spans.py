@@ -6,10 +6,12 @@ All credentials, numbers and addresses here are made up for the tests.
 import hashlib
 import random
 import re
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
-from shopseg.llm import personal_data, secrets
+from shopseg.llm import personal_data, secrets, spans
 from shopseg.sources.tables import read_table
 
 SECRETS = {
@@ -70,7 +72,7 @@ def test_formats_match_plain_expressions(spark, sf001, odd, table):
         (SECRETS, secrets.secret_report(secrets.find_secrets(docs, "doc_id", "text", secrets.train(secrets.labelled_samples(docs, "text"))), "doc_id")),
         (PERSONAL, personal_data.personal_data_report(personal_data.find_personal_data(docs, "doc_id", "text"), "doc_id")),
     ):
-        got = sorted((r[0], *r[1:-2], r["base_sha256"]) for r in report.collect())
+        got = sorted((r["doc_id"], *(r[f"n_{k}"] for k in patterns), r["base_sha256"]) for r in report.collect())
         want = sorted((r[0], *brute(patterns, r[1])[0], brute(patterns, r[1])[1]) for r in texts)
         assert got == want
 
@@ -97,6 +99,47 @@ def test_models_tell_random_strings_from_identifiers(spark):
     assert right >= 196
 
 
+def test_ordinary_names_and_numbers_are_not_secrets(spark, sf001):
+    ordinary = [
+        "20240115000123456789", "/2024/01/15/why-gardens-need-water", "get_customer_invoice_2024_v2", "-" * 32, "=" * 40, "__________________________",
+        "ORDER-2024-000123-REV-07", "test_2024_01_15_backup_final", "----chapter-one----------", "archive/2023/11/customer-orders-0042", "1" * 30,
+    ]
+    rng = random.Random(11)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    keys = ["".join(rng.choices(letters, k=rng.randint(20, 60))) for _ in range(200)]  # made up for the test
+    docs = spark.createDataFrame([(i, f"see {v} there") for i, v in enumerate(ordinary + keys)], "doc_id long, text string")
+    model = secrets.train(secrets.labelled_samples(read_table(spark, sf001, "documents"), "text"))
+    found = {r["doc_id"] for r in secrets.find_secrets(docs, "doc_id", "text", model).collect() if r["random"]}
+    assert not found & set(range(len(ordinary))) and len(found) >= 196
+
+
+def test_spans_outside_others(spark):
+    rng = random.Random(5)
+
+    def disjoint(n):
+        ends = sorted(rng.sample(range(60), 2 * n))
+        return list(zip(ends[::2], ends[1::2]))
+
+    rows = [(disjoint(rng.randint(0, 9)), disjoint(rng.randint(0, 9)), disjoint(rng.randint(0, 9))) for _ in range(300)]
+    kind = "array<struct<start:int,end:int>>"
+    got = spark.createDataFrame(rows, f"a {kind}, b {kind}, c {kind}").select("a", "b", "c", spans.outside(F.col("a"), "b", "c").alias("free")).collect()
+    for r in got:
+        taken = r["b"] + r["c"]
+        assert r["free"] == [s for s in r["a"] if not any(s[0] < t[1] and t[0] < s[1] for t in taken)]
+
+
+def test_very_many_spans_in_one_text(spark):
+    checksums = " ".join(hashlib.md5(str(i).encode()).hexdigest() for i in range(100_000))
+    phones = "phone 0123 456789, a@b.cd; " * 50_000
+    docs = spark.createDataFrame([(0, checksums), (1, phones)], "doc_id long, text string")
+    began = time.monotonic()
+    report = secrets.secret_report(secrets.find_secrets(docs, "doc_id", "text", [1.5] * len(secrets.ALPHABET) ** 2), "doc_id").collect()
+    assert {r["doc_id"]: (r["n_hex"], r["spans"].count("random")) for r in report} == {0: (100_000, 0), 1: (0, 0)}
+    found = personal_data.find_personal_data(docs, "doc_id", "text").select("doc_id", F.size("email"), F.size("local_phone")).collect()
+    assert tuple(next(r for r in found if r[0] == 1)) == (1, 50_000, 50_000)
+    assert time.monotonic() - began < 120
+
+
 def test_no_samples_find_nothing_random(spark):
     empty = spark.createDataFrame([], "value string, random boolean")
     assert set(secrets.train(empty)) == {0.0}
@@ -109,12 +152,21 @@ def test_checksum_and_context_decide_doubtful_numbers(spark):
 
 
 def test_context_words_begin_where_words_do(spark):
-    texts = {"hotel room 0123 456789": 0, "recalled part 0123 456789": 0, "Telephone 0123 456789": 1, "please call 0123 456789": 1}  # made-up numbers
+    texts = {
+        "hotel room 0123 456789": 0, "recalled part 0123 456789": 0, "Telephone 0123 456789": 1, "please call 0123 456789": 1,
+        "0123 456789 (mobile)": 1, "room 0123 456789. Call later": 0, "0123 456789 hotel": 0,
+    }  # made-up numbers
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc_id"]: len(r["local_phone"]) for r in personal_data.find_personal_data(docs, "doc_id", "text").collect()}
     assert found == dict(enumerate(texts.values()))
 
 
+def test_report_lists_scores_in_the_order_of_spans(spark):
+    docs = spark.createDataFrame([(0, "a@b.cd, host 10.0.0.1; phone 0123 456789"), (1, None), (2, "")], "doc_id long, text string")
+    rows = {r["doc_id"]: (r["spans"], r["scores"]) for r in personal_data.personal_data_report(personal_data.find_personal_data(docs, "doc_id", "text"), "doc_id").collect()}
+    assert rows == {0: ("email:0:6,ip:13:21,local_phone:29:40", "0.9,0.9,0.6"), 1: ("", ""), 2: ("", "")}
+
+
 def test_account_numbers_end_where_their_country_says(spark):
     number = "DE89 3704 0044 0532 0130 00"
     after = ["", " Thanks", " BIC COBADEFF", " 1234 5678", " GB82 WEST 1234 5698 7654 32", ", NO93 8601 1117 947 A", "X"]
