@@ -117,6 +117,9 @@ def update_survivors(spark: SparkSession, batch: DataFrame, batch_id: int, state
 
 
 def read_survivors(spark: SparkSession, state: str) -> DataFrame:
+    """The survivor table; without rows while no event of an allowed type has arrived."""
+    if not atomic.partition_values(spark, f"{state}/survivors", "event_date"):
+        return cleaning.clean_events(spark.createDataFrame([], EVENT_SCHEMA)).select(*CLEAN_EVENT_COLUMNS)
     return spark.read.parquet(f"{state}/survivors").select(*CLEAN_EVENT_COLUMNS)
 
 
@@ -206,6 +209,8 @@ def user_metrics_stream(
         atomic.replace_table(merged.select(*USER_METRICS_COLUMNS), table)
 
     _run(event_stream(spark, landing, files_per_batch), handle, checkpoint, "user_metrics_stream")
+    if atomic.latest_version(spark, table) is None:  # no user yet
+        atomic.replace_table(_metrics_from_partials(_day_partials(read_survivors(spark, state))), table)
     return atomic.read_current(spark, table)
 
 
@@ -255,6 +260,16 @@ def _scoring_features(raw_parts: DataFrame, clean_parts: DataFrame) -> DataFrame
     )
 
 
+def _publish_counts(spark: SparkSession, table: str, model: SegmentModel, counts_table: str) -> None:
+    """Replace ``counts_table`` with the number of clients in each of the model's clusters."""
+    ids = spark.createDataFrame([(cid,) for cid, _ in model.centres], "cluster int")
+    counts = atomic.read_current(spark, table).groupBy(F.col("client_class").alias("cluster")).agg(F.count(F.lit(1)).alias("clients"))
+    atomic.replace_table(
+        ids.join(counts, "cluster", "left").select("cluster", F.coalesce("clients", F.lit(0)).cast("long").alias("clients")),
+        counts_table,
+    )
+
+
 def scoring_stream(
     spark: SparkSession,
     landing: str,
@@ -311,15 +326,10 @@ def scoring_stream(
             changed = classes.join(old, ["user_id", "client_class"], "left_anti")
             kept = upsert(old, changed, ["user_id"]).join(classes.select("user_id"), "user_id", "left_semi")
             atomic.replace_table(kept, table)
-        current = atomic.read_current(spark, table)
-        ids = spark.createDataFrame([(cid,) for cid, _ in model.centres], "cluster int")
-        counts = current.groupBy(F.col("client_class").alias("cluster")).agg(F.count(F.lit(1)).alias("clients"))
-        atomic.replace_table(
-            ids.join(counts, "cluster", "left").select(
-                "cluster", F.coalesce("clients", F.lit(0)).cast("long").alias("clients")
-            ),
-            counts_table,
-        )
+        _publish_counts(spark, table, model, counts_table)
 
     _run(event_stream(spark, landing, files_per_batch), handle, checkpoint, "scoring_stream")
+    if atomic.latest_version(spark, table) is None:  # no client yet
+        atomic.replace_table(spark.createDataFrame([], "user_id long, client_class int"), table)
+        _publish_counts(spark, table, model, counts_table)
     return atomic.read_current(spark, table)

@@ -76,3 +76,32 @@ def test_scoring_stream_counts_raw_rows_of_any_type(spark, sf001, scratch):
     stored = atomic.read_current(spark, os.path.join(state, "features")).first()
     expected = feats.new_client_rfm(spark.createDataFrame(first + later, EVENT_SCHEMA)).first()
     assert (stored["unique_brands"], stored["unique_categories"]) == (expected["unique_brands"], expected["unique_categories"]) == (2, 2)
+
+
+def test_streams_without_valid_events_give_empty_tables(spark, sf001, scratch):
+    import datetime as dt
+
+    from shopseg.plans import scoring
+    from shopseg.schemas import EVENT_SCHEMA
+
+    day = dt.datetime(2027, 1, 2, 10, 0)
+    # Made-up events that no job keeps: a type that isn't allowed, and no user.
+    rows = [(day, "remove_from_cart", "p1", 1, "a.b", "x", 5.0, 7, "s", day), (day, "view", "p1", 1, "a.b", "x", 5.0, None, "s", day)]
+    landing = os.path.join(scratch, "landing")
+    events = spark.createDataFrame(rows, EVENT_SCHEMA)
+    events.coalesce(1).write.parquet(landing)
+
+    def at(job, *names):
+        return [os.path.join(scratch, job, n) for n in names]
+
+    clean = pipelines.clean_events_stream(spark, landing, *at("clean", "state", "ckpt"))
+    metrics = pipelines.user_metrics_stream(spark, landing, *at("metrics", "table", "state", "ckpt"))
+    table, counts, state, ckpt = at("scoring", "table", "counts", "state", "ckpt")
+    classes = pipelines.scoring_stream(
+        spark, landing, scoring.scoring_model(spark, sf001), table, counts, state, ckpt,
+        classify=lambda rows, m: scoring.classify(rows, m, "model"),
+    )
+    assert clean.count() == metrics.count() == classes.count() == 0
+    assert clean.dtypes == cleaning.filter_events(events).select(*clean.columns).dtypes
+    assert metrics.dtypes == features.user_metrics_from_events(events).select(*metrics.columns).dtypes
+    assert sorted(map(tuple, atomic.read_current(spark, counts).collect())) == [(c, 0) for c in range(5)]
