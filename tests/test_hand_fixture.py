@@ -144,3 +144,14 @@ def test_quarantine_expands_heavily_repeated_rows(spark, monkeypatch):
     events = spark.createDataFrame([row] * 30, EVENT_SCHEMA)
     reasons = [r["reason"] for r in cleaning.quarantine_events(events).collect()]
     assert reasons == ["duplicate"] * 29
+
+
+def test_quarantine_ranks_small_and_large_groups_alike(events, monkeypatch):
+    # Made-up repeats: some groups are above the limit, others below.
+    repeated = events.unionByName(events.where("product_id = 'p1'")).unionByName(events.where("product_id = 'p1'"))
+    small = cleaning.quarantine_events(repeated)
+    rows = sorted(map(repr, small.collect()))
+    final = small._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "Join " not in final and final.count("Exchange hashpartitioning(user_id") == 1
+    monkeypatch.setattr(cleaning, "EXPAND_CHUNK", 2)
+    assert sorted(map(repr, cleaning.quarantine_events(repeated).collect())) == rows
