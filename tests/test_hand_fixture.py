@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 
 from shopseg.operators import cleaning, metrics, rfm, scaling
-from shopseg.plans import features
+from shopseg.plans import etl, features
 from shopseg.schemas import EVENT_SCHEMA
 
 
@@ -155,3 +155,15 @@ def test_quarantine_ranks_small_and_large_groups_alike(events, monkeypatch):
     assert "Join " not in final and final.count("Exchange hashpartitioning(user_id") == 1
     monkeypatch.setattr(cleaning, "EXPAND_CHUNK", 2)
     assert sorted(map(repr, cleaning.quarantine_events(repeated).collect())) == rows
+
+
+def test_incremental_metrics_of_busy_users_equal_a_full_build(spark, scratch, monkeypatch):
+    # Users 1 and 2 have many events, 1 and 3 have late ones.
+    monkeypatch.setattr(etl, "BUSY_USER", 3)
+    rows = [
+        (ts(day, 9), "purchase", f"p{day}", 10, "a", f"b{day}", 10.0, user, "s", ts(20 if user in (1, 3) and day > 1 else 2, 0))
+        for user, days in ((1, 6), (2, 5), (3, 2), (4, 1)) for day in range(1, days + 1)
+    ]
+    events = spark.createDataFrame(rows, EVENT_SCHEMA)
+    got = etl.incremental_metrics(spark, events, ts(10, 0), f"{scratch}/metrics")
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, features.user_metrics_from_events(events).collect()))
