@@ -66,10 +66,14 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
 MAX_ROWS_PER_FILE = 5_000_000
 
 
+def _by_day(df: DataFrame) -> DataFrame:
+    """Rows brought together by event day; adaptive execution splits a large day over several tasks."""
+    return df.hint("rebalance", F.col("event_date"))
+
+
 def _log_batch(df: DataFrame, log: str, batch_id: int, by_day: bool = False) -> None:
     if by_day:
-        df = df.repartition("event_date")
-        writer = df.write.mode("overwrite").option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy("event_date")
+        writer = _by_day(df).write.mode("overwrite").option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy("event_date")
     else:
         writer = df.write.mode("overwrite")
     writer.parquet(f"{log}/batch_id={batch_id}")
@@ -90,7 +94,7 @@ def _days_filter(days: list) -> F.Column:
 def _replace_days(df: DataFrame, path: str) -> None:
     """Replace the day partitions present in ``df`` and leave the others alone."""
     (
-        df.repartition("event_date")
+        _by_day(df)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)

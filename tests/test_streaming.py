@@ -105,3 +105,20 @@ def test_streams_without_valid_events_give_empty_tables(spark, sf001, scratch):
     assert clean.dtypes == cleaning.filter_events(events).select(*clean.columns).dtypes
     assert metrics.dtypes == features.user_metrics_from_events(events).select(*metrics.columns).dtypes
     assert sorted(map(tuple, atomic.read_current(spark, counts).collect())) == [(c, 0) for c in range(5)]
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, scratch):
+    # Made-up events, all of one day; a partition counts as large from 2 KB on.
+    rows = spark.range(0, 20_000, 1, 8).select(F.lit("2027-01-02").cast("date").alias("event_date"), F.rand(1).alias("x"), "id")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "2k")
+    try:
+        pipelines._replace_days(rows, f"{scratch}/days")
+        pipelines._log_batch(rows, f"{scratch}/log", 0, by_day=True)
+    finally:
+        spark.conf.set(size, before)
+    for path in (f"{scratch}/days", f"{scratch}/log/batch_id=0"):
+        written = spark.read.parquet(path)
+        assert len(written.inputFiles()) > 1
+        assert (written.count(), written.select("id").distinct().count()) == (20_000, 20_000)
