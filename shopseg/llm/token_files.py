@@ -46,10 +46,9 @@ def _write_shard(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int,
     with files.open_output_stream(f"{part}.ids") as out:
         for batch in batches:
             keys.append(batch.column(0))
-            for text in batch.column(1):
-                ids = encoder.encode(text.as_py() or "") + end
-                lengths.append(len(ids) // encoder.dtype.itemsize)
-                out.write(ids)
+            for ids in encoder.encode_all(text.as_py() or "" for text in batch.column(1)):
+                lengths.append(len(ids) // encoder.dtype.itemsize + 1)
+                out.write(ids + end)
     if not lengths:
         files.delete_file(f"{part}.ids")
         return

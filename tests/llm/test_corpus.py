@@ -83,6 +83,35 @@ def test_token_files_give_back_every_document(spark, plain):
     assert token_files.Shard(first["path"], first["width"]).find([-5, "other"]).tolist() == [[-1, 0], [-1, 0]]
 
 
+class Counted:
+    """Counts the calls of a tokenizer's or a model's methods."""
+
+    calls = 0
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+
+    def __getattr__(self, name):
+        Counted.calls += 1
+        return getattr(self.tokenizer, name)
+
+
+def test_new_words_of_many_texts_are_encoded_together(plain, monkeypatch):
+    rng, encoder = random.Random(6), PieceEncoder(queries.tokenizer(), special=True)
+    monkeypatch.setattr(PieceEncoder, "AT_ONCE", 40_000)
+    monkeypatch.setattr(type(encoder.table), "REMEMBERED", 3_000)
+    for owner, name in ((encoder, "tokenizer"), (encoder, "model"), (encoder.table, "tokenizer")):
+        setattr(owner, name, Counted(getattr(owner, name)))
+    ends = ["", ",", ".", "é", "'s", ".\nThe", "\x1c"]
+    words = ["".join(rng.choices("abcdefgh", k=9)) + rng.choice(ends) for _ in range(5_000)]
+    texts = ["The " + " ".join(rng.choices(words, k=200)) + rng.choice(["", "\n", " \n "]) for _ in range(100)]
+    got = list(encoder.encode_all(texts))
+    assert Counted.calls < 1_000
+    texts += [text or "" for text in TEXTS] + ["a  b <|endoftext|>", "\n a\n b", " a", "a "]
+    got += encoder.encode_all(texts[100:])
+    assert got == [encoder.pack(plain.encode(text, add_special_tokens=False).ids) for text in texts]
+
+
 def test_edited_counts_equal_a_new_count(plain):
     rng, encoder = random.Random(5), PieceEncoder(queries.tokenizer())
     parts = ["word ", "  ", "\n", "'s", "é", "x" * 700, "", " end.", "\x1c", "12 3"]
